@@ -108,3 +108,15 @@ def joined_text(v: Column, sep: str) -> Column:
     joined = F.array_join(F.transform(F.try_variant_get(v, "$", "array<variant>"),
                                       lambda x: F.coalesce(as_text(x), F.lit("None"))), sep)
     return F.when(is_array(v), joined).otherwise(as_text(v))
+
+
+def stage(df, columns: dict) -> "DataFrame":
+    """Add columns in their own projection. Parsing and path lookups are not
+    cheap, and a column computed once here is read by reference afterwards
+    instead of being re-evaluated inside every expression that uses it."""
+    return df.select("*", *[c.alias(n) for n, c in columns.items()])
+
+
+def pick(df, out: str, candidates: list[str]) -> "DataFrame":
+    """Add column ``out``: the first truthy of the named VARIANT columns."""
+    return stage(df, {out: first_truthy(*[F.col(c) for c in candidates])})
