@@ -124,7 +124,8 @@ def resolve_numeric_id(row_json: Column, source: Column) -> Column:
 # field once, pick the first truthy value, then turn it into text. The helper
 # columns start with '_' and are dropped at the end.
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _fields(df: DataFrame, root: str, names: list[str], prefix: str) -> DataFrame:
@@ -181,7 +182,7 @@ def with_listing_fallback_record(df: DataFrame, row_json: str, key: str) -> Data
         "language": F.coalesce(_text_or_none(F.col("_f_language")), F.lit("en")),
         "doi": _text_or_none(F.col("_f_doi")),
         "upload_date": _text_or_none(F.col("_f_created")),
-        "authors": _EMPTY, "keywords": _EMPTY, "license": F.lit("Unknown"),
+        "authors": _empty(), "keywords": _empty(), "license": F.lit("Unknown"),
     })
     return _drop_helpers(df)
 
@@ -219,7 +220,7 @@ def with_merged_record(df: DataFrame, body: str, row_json: str, key: str) -> Dat
         "language": cut(F.coalesce(J.as_text(F.col("_lang")), F.lit("en")), 20),
         "doi": J.as_text(F.col("_doi")),
         "upload_date": F.when(F.col("_has_year"), cut(J.as_text(F.col("_date")), 20)),
-        "authors": F.when(~F.col("_has_author"), _EMPTY)
+        "authors": F.when(~F.col("_has_author"), _empty())
                     .when(F.col("_study_auth").isNotNull(),
                           J.names_of(F.col("_study_auth"), "name"))
                     .otherwise(row_author),
