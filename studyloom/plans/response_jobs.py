@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from studyloom.operators import downloads as D
 from studyloom.operators import listings as L
 from studyloom.operators import metadata as M
+from studyloom.operators import pages as P
 from studyloom.session import apply_runtime_conf
 from studyloom.sources.catalog import read_table
 
@@ -149,3 +150,34 @@ def run_retry_failed_files(spark: SparkSession, root: str) -> DataFrame:
 
 def run_no_file_placeholders(spark: SparkSession, root: str) -> DataFrame:
     return D.no_file_placeholders(_table(spark, root, "projects"), _table(spark, root, "files"))
+
+
+# ---------------------------------------------------------------------------
+# Pages
+
+def run_site_links(spark: SparkSession, root: str) -> DataFrame:
+    return P.site_links(_responses(spark, root))
+
+
+def run_crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
+    return P.crawl_frontier(_responses(spark, root))
+
+
+def _site_pages(responses: DataFrame) -> DataFrame:
+    return L.latest_usable(responses, "site", "page")
+
+
+def run_page_file_links(spark: SparkSession, root: str) -> DataFrame:
+    return P.page_file_links(_site_pages(_responses(spark, root)))
+
+
+def run_page_metadata(spark: SparkSession, root: str) -> DataFrame:
+    return P.page_metadata(_site_pages(_responses(spark, root)))
+
+
+def run_material_links(spark: SparkSession, root: str) -> DataFrame:
+    return P.material_links(_responses(spark, root), "search")
+
+
+def run_dedup_links(spark: SparkSession, root: str) -> DataFrame:
+    return P.dedup_links(P.material_links(_responses(spark, root), "crawl", ignore_case=True))
