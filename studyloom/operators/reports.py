@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from studyloom.functions.text import class_code, class_name, cut, percent, shorten, strip
 from studyloom.operators.classify import PROJECT_TYPES, SUCCEEDED
+from studyloom.operators.ids import with_dense_rank
+
 
 def type_order(col) -> F.Column:
     """Display position of a project type (1 to 4)."""
@@ -208,34 +210,15 @@ def classification_table(classified: DataFrame, file_counts: DataFrame) -> DataF
         "id", "repository_id", F.col("type").alias("project_type"),
         F.col("title").alias("project_title"), "primary_class", "secondary_class",
         F.coalesce("n_files", F.lit(0)).cast("bigint").alias("no_project_files"))
-    # A total order over all projects: Spark range-partitions the sort, so the
-    # row numbers come from a distributed sort rather than one task's list.
+    # A total order over all projects, numbered by a distributed sort rather
+    # than a single-partition window.
     order = [F.col(c).asc_nulls_first() for c in
              ("repository_id", "project_type", "project_title", "id")]
-    return _global_rank(rows, order).select(
+    return with_dense_rank(rows, order).select(
         "id", "rank", "repository_id", "project_type", "project_title", "primary_class",
         "secondary_class", "no_project_files")
 
 
-def _global_rank(df: DataFrame, order) -> DataFrame:
-    """rank = 1-based position in a total order, computed without a
-    single-partition window: range-partition and sort, count rows per
-    partition, then add each partition's running offset (a table with one row
-    per partition, so its size is bounded by the partition count)."""
-    sorted_df = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-                 .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_mid", F.monotonically_increasing_id()))
-    # Both uses below must see the same partitions: cut the lineage once.
-    sorted_df = sorted_df.checkpoint(eager=True)
-    sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
-    offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    return (sorted_df.join(F.broadcast(offsets.select("_pid", "_off", "_m0")), "_pid")
-            .withColumn("rank", (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("bigint"))
-            .drop("_pid", "_mid", "_off", "_m0"))
-
-
 def class_chart_series(class_counts: DataFrame, combined: DataFrame, top_n: int = 20,
                        label_width: int = 44) -> DataFrame:
     """Bar-chart series per repository and overall ('all'): top classes, a
