@@ -71,14 +71,16 @@ def finish_staged_batches(spark: SparkSession, catalog_root: str, out_root: str)
 
 def harvest(spark: SparkSession, inputs_root: str, catalog_root: str, out_root: str,
             profiles=I.DEFAULT_PROFILES, run_ts=None,
-            settings: I.HarvestSettings = I.HarvestSettings()) -> DataFrame:
-    """Run the chosen sources over the landed inputs under ``inputs_root`` and
-    append their new rows under ``out_root``. Returns the batch's projects
-    (catalog columns plus 'source')."""
+            settings: I.HarvestSettings = I.HarvestSettings(),
+            responses: DataFrame | None = None) -> DataFrame:
+    """Run the chosen sources over the landed inputs under ``inputs_root`` (or
+    the given ``responses``) and append their new rows under ``out_root``.
+    Returns the batch's projects (catalog columns plus 'source')."""
     apply_runtime_conf(spark)
     finish_staged_batches(spark, catalog_root, out_root)
     catalog = open_harvest_catalog(spark, catalog_root, out_root)
-    responses = read_table(spark, inputs_root, "responses")
+    if responses is None:
+        responses = read_table(spark, inputs_root, "responses")
     attempts = read_table(spark, inputs_root, "attempts")
     stored = read_table(spark, inputs_root, "stored_paths")
     stage = f"{out_root.rstrip('/')}/_batches/{uuid.uuid4().hex}"
