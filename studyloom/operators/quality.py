@@ -101,3 +101,16 @@ def quality_audit(catalog: Catalog) -> DataFrame:
     dups = duplicate_file_ids(catalog.files).select(
         F.lit("files").alias("table_name"), "id", F.lit("duplicate_file").alias("rule"))
     return constraint_violations(catalog).unionByName(orphans).unionByName(dups).distinct()
+
+
+def duplicate_projects(projects: DataFrame) -> DataFrame:
+    """Every projects row whose project_url is stored more than once:
+    (project_url, id, keep_id, n_copies), keep_id being the lowest id of the
+    URL. One row per stored row, so a URL with very many copies is never
+    gathered into one list."""
+    per_url = projects.groupBy("project_url").agg(
+        F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("n_copies")).filter(
+        F.col("n_copies") > 1)
+    return projects.select("project_url", "id").join(per_url, "project_url", "inner").select(
+        "project_url", F.col("id").cast("bigint"), F.col("keep_id").cast("bigint"),
+        F.col("n_copies").cast("bigint"))

@@ -234,3 +234,27 @@ def class_chart_series(class_counts: DataFrame, combined: DataFrame, top_n: int
     return ranked.select(
         "series", "rank", shorten(class_name("primary_class"), label_width).alias("label"),
         "n_projects", (F.col("n_projects") / F.max("n_projects").over(w)).alias("rel"))
+
+
+def repository_file_outcomes(files: DataFrame, projects: DataFrame, repositories: DataFrame,
+                             aliases: dict[str, str] | None = None) -> DataFrame:
+    """File rows per repository and status (aliases rewritten first). Files
+    are counted per (project, status) before meeting the projects, so one
+    very large project costs one row per status."""
+    from studyloom.operators.classify import normalize_status
+    per_project = (normalize_status(files.select("project_id", "status"), aliases)
+                   .groupBy("project_id", "status").agg(F.count(F.lit(1)).alias("n")))
+    owners = projects.select(F.col("id").alias("project_id"), "repository_id")
+    counts = (per_project.join(owners, "project_id", "inner")
+              .groupBy("repository_id", "status").agg(F.sum("n").alias("n_files")))
+    return _with_repository(counts, repositories).select(
+        "repository_id", "repository", "status", F.col("n_files").cast("bigint"))
+
+
+def keyword_counts(keywords: DataFrame) -> DataFrame:
+    """Keyword rows and distinct projects per keyword, stripped and
+    lower-cased, most used first (rank ties by keyword)."""
+    counts = (keywords.groupBy(F.lower(strip(F.col("keyword"))).alias("keyword"))
+              .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+                   F.count_distinct("project_id").cast("bigint").alias("n_projects")))
+    return counts

@@ -247,3 +247,19 @@ def run_report_tables(spark: SparkSession, root: str, out_dir: str | None = None
             F.lit(name).alias("table_name"), F.col("n_rows").cast("bigint"))
         index = part if index is None else index.unionByName(part)
     return index
+
+
+# ---------------------------------------------------------------------------
+# Further catalog checks
+
+def run_duplicate_projects(spark: SparkSession, root: str) -> DataFrame:
+    return Q.duplicate_projects(_catalog(spark, root).projects)
+
+
+def run_repository_file_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    cat = _catalog(spark, root)
+    return R.repository_file_outcomes(cat.files, cat.projects, cat.repositories)
+
+
+def run_keyword_counts(spark: SparkSession, root: str) -> DataFrame:
+    return R.keyword_counts(_catalog(spark, root).keywords)

@@ -369,3 +369,22 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY sid ORDER BY n_projects DES
       FROM series)
 WHERE rank <= 20
 """
+
+# ---------------------------------------------------------------------------
+# Further catalog checks
+
+DUPLICATE_PROJECTS_SQL = """
+SELECT p.project_url, CAST(p.id AS BIGINT) AS id, CAST(d.keep_id AS BIGINT) AS keep_id,
+       CAST(d.n AS BIGINT) AS n_copies
+FROM projects p JOIN (SELECT project_url, min(id) AS keep_id, count(*) AS n FROM projects
+                      GROUP BY project_url HAVING count(*) > 1) d
+  ON p.project_url = d.project_url
+"""
+
+REPOSITORY_FILE_OUTCOMES_SQL = """
+SELECT p.repository_id, r.name AS repository,
+       CASE WHEN f.status = 'SUCCESS' THEN 'SUCCEEDED' ELSE f.status END AS status,
+       CAST(count(*) AS BIGINT) AS n_files
+FROM files f JOIN projects p ON f.project_id = p.id JOIN repositories r ON p.repository_id = r.id
+GROUP BY 1, 2, 3
+"""

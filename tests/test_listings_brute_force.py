@@ -253,3 +253,16 @@ def test_study_metadata(spark, responses):
             _names(g("keywords"), "keyword") + _names(g("topics"), "topic"),
             (text(lic) or "Unknown")[:200]))
     assert sorted_rows(R.run_study_metadata(spark, folder).collect()) == sorted_rows(expected)
+
+
+def test_keyword_counts(spark, responses):
+    from studyloom.plans import catalog_jobs as C
+    folder, _ = responses
+    counts = {}
+    for r in pq.read_table(f"{folder}/keywords.parquet").to_pylist():
+        k = r["keyword"].strip().lower() if r["keyword"] is not None else None
+        rows, projects = counts.setdefault(k, [0, set()])
+        counts[k][0] += 1
+        projects.add(r["project_id"])
+    expected = [(k, n, len(ps)) for k, (n, ps) in counts.items()]
+    assert sorted_rows(C.run_keyword_counts(spark, folder).collect()) == sorted_rows(expected)
