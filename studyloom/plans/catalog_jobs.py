@@ -78,7 +78,7 @@ def run_repair_files(spark: SparkSession, root: str, out_dir: str | None = None)
     """Repair the files table and write it to a new location; the source
     catalog is left untouched."""
     out = out_dir or work_dir(spark, "repair_files")
-    Q.repair_files(_catalog(spark, root).files).write.mode("overwrite").parquet(f"{out}/files")
+    Q.repair_files(_catalog(spark, root).files).write.mode("errorifexists").parquet(f"{out}/files")
     return read_table(spark, out, "files")
 
 
@@ -121,10 +121,10 @@ def write_classified_catalog(catalog: Catalog, out_dir: str, rules=C.DEFAULT_RUL
                              aliases=None) -> None:
     """Write the whole catalog to ``out_dir`` with the three label columns
     added to projects; the source is only read."""
-    classified(catalog, rules, aliases).write.mode("overwrite").parquet(f"{out_dir}/projects")
+    classified(catalog, rules, aliases).write.mode("errorifexists").parquet(f"{out_dir}/projects")
     for name in CATALOG_TABLES:
         if name != "projects":
-            catalog.table(name).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            catalog.table(name).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
 
 
 def read_classified(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def run_classification_table(spark: SparkSession, root: str, out_dir: str | None
     cat = _catalog(spark, root)
     table = R.classification_table(classified(cat), R.project_file_counts(cat.projects, cat.files))
     out = out_dir or work_dir(spark, "classification_table")
-    (table.orderBy("rank").drop("id", "rank").write.mode("overwrite")
+    (table.orderBy("rank").drop("id", "rank").write.mode("errorifexists")
      .options(**CSV_WRITE_OPTIONS).csv(out))
     return table
 
@@ -238,11 +238,11 @@ def run_report_tables(spark: SparkSession, root: str, out_dir: str | None = None
     under ``out_dir`` and return an index of (table_name, n_rows)."""
     cat = _catalog(spark, root)
     out = out_dir or work_dir(spark, "report_tables")
-    classified(cat).write.mode("overwrite").parquet(f"{out}/classified_projects")
+    classified(cat).write.mode("errorifexists").parquet(f"{out}/classified_projects")
     cls = spark.read.parquet(f"{out}/classified_projects")
     index = None
     for name, df in report_tables(cls, cat.repositories).items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
         part = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), F.col("n_rows").cast("bigint"))
         index = part if index is None else index.unionByName(part)

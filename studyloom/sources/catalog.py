@@ -162,7 +162,7 @@ def export_csv(catalog: Catalog, out_root: str) -> DataFrame:
         df = catalog.table(name)
         n = df.count()
         if n > 0:
-            df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(
+            df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(
                 f"{out_root.rstrip('/')}/{name.lower()}")
         written.append((name, n))
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
