@@ -344,8 +344,8 @@ def plan_harvest(responses: DataFrame, projects: DataFrame, attempts: DataFrame,
     read back (a job passes a writer into its batch folder); the new studies
     and each source's records pass through it, which keeps later plans small
     instead of repeating every source's listing pipeline in each of them."""
-    fresh = materialize(new_studies(all_candidates(responses, profiles, settings), projects),
-                        "new_studies")
+    candidates = materialize(all_candidates(responses, profiles, settings), "candidates")
+    fresh = materialize(new_studies(candidates, projects), "new_studies")
     records, plans = [], []
     for name in profiles:
         studies = fresh.filter(F.col("source") == name)
@@ -450,3 +450,24 @@ def _project_columns(profile: M.Profile) -> dict:
         "download_version_folder": F.lit(None).cast("string"),
         "download_method": F.lit(profile.method),
     }
+
+
+def batch_summary(candidates: DataFrame, fresh: DataFrame, plan: DataFrame,
+                  profiles=DEFAULT_PROFILES) -> DataFrame:
+    """Per source of a harvest batch: candidate studies, those already known,
+    new ones, and the new studies' files settled SUCCEEDED (0 for a source
+    with nothing)."""
+    spark = candidates.sparkSession
+    names = spark.createDataFrame([(n,) for n in profiles], "source string")
+    c = candidates.groupBy("source").agg(F.count(F.lit(1)).alias("candidates"))
+    n = fresh.groupBy("source").agg(F.count(F.lit(1)).alias("new"))
+    ok = plan.groupBy("source").agg(F.count_if(F.col("status") == D.STATUS_SUCCEEDED)
+                                    .alias("files_succeeded"))
+    # One row per source on every side: the joins are bounded by the source list.
+    out = (names.join(F.broadcast(c), "source", "left").join(F.broadcast(n), "source", "left")
+           .join(F.broadcast(ok), "source", "left"))
+    zero = F.lit(0).cast("bigint")
+    cands, new = F.coalesce("candidates", zero), F.coalesce("new", zero)
+    return out.select("source", cands.cast("bigint").alias("candidates"),
+                      (cands - new).cast("bigint").alias("known"), new.cast("bigint").alias("new"),
+                      F.coalesce("files_succeeded", zero).cast("bigint").alias("files_succeeded"))

@@ -173,15 +173,17 @@ def with_study_record(df: DataFrame, body: str, key: str) -> DataFrame:
 
 
 def with_listing_fallback_record(df: DataFrame, row_json: str, key: str) -> DataFrame:
-    """Search profile without a detail: the listing row's fields, uncut."""
+    """Search profile without a detail: the listing row's title (else the
+    key), abstract, language (else 'en'), DOI and creation date, cut to the
+    catalog's widths, with no people or keywords and an unknown license."""
     df = J.stage(df, {"_r": J.parse(F.col(row_json))})
     df = _fields(df, "_r", ["title", "abstract", "language", "doi", "created"], "_f_")
     df = J.stage(df, {
-        "title": F.coalesce(_text_or_none(F.col("_f_title")), F.col(key)),
-        "description": F.coalesce(_text_or_none(F.col("_f_abstract")), F.lit("")),
-        "language": F.coalesce(_text_or_none(F.col("_f_language")), F.lit("en")),
+        "title": cut(F.coalesce(_text_or_none(F.col("_f_title")), F.col(key)), 500),
+        "description": cut(F.coalesce(_text_or_none(F.col("_f_abstract")), F.lit("")), 2000),
+        "language": cut(F.coalesce(_text_or_none(F.col("_f_language")), F.lit("en")), 20),
         "doi": _text_or_none(F.col("_f_doi")),
-        "upload_date": _text_or_none(F.col("_f_created")),
+        "upload_date": cut(_text_or_none(F.col("_f_created")), 20),
         "authors": _empty(), "keywords": _empty(), "license": F.lit("Unknown"),
     })
     return _drop_helpers(df)

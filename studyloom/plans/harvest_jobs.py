@@ -101,9 +101,21 @@ def harvest(spark: SparkSession, inputs_root: str, catalog_root: str, out_root:
     for name in BATCH_TABLES:
         batch.table(name).write.mode("errorifexists").parquet(f"{stage}/{name}")
     _append_batch(spark, catalog_root, out_root, stage)
+    summary = I.batch_summary(spark.read.parquet(f"{stage}/_planned_candidates"),
+                              spark.read.parquet(f"{stage}/_planned_new_studies"),
+                              spark.read.parquet(f"{stage}/_planned_files"), profiles)
+    summary.write.mode("errorifexists").parquet(f"{stage}/_summary")
+    print_summary(spark.read.parquet(f"{stage}/_summary"))
     return spark.read.parquet(f"{stage}/projects")
 
 
+def print_summary(summary: DataFrame) -> None:
+    """Print the per-source ingest summary (one short line per source)."""
+    for row in summary.orderBy("source").collect():
+        print(f"harvest {row['source']}: {row['candidates']} candidates, {row['known']} known, "
+              f"{row['new']} new, {row['files_succeeded']} files downloaded")
+
+
 def _run(spark: SparkSession, root: str, profiles, with_source: bool = False) -> DataFrame:
     out = work_dir(spark, "harvest")
     projects = harvest(spark, root, root, out, profiles)
@@ -164,15 +176,34 @@ def run_documentation_fallback(spark: SparkSession, root: str) -> DataFrame:
                  F.lit("/pdf-documentation")).alias("file_url"))
 
 
+def blocked_placeholders(spark: SparkSession, out_root: str,
+                         settings: I.HarvestSettings = I.HarvestSettings()) -> DataFrame:
+    """The blocked-site placeholders a harvest appended under ``out_root``,
+    read back from the appended tables: project, file, owner, license and
+    keyword count."""
+    site = settings.profile("site").project_base
+    projects = read_table(spark, out_root, "projects").filter(F.col("project_url") == site)
+    files = read_table(spark, out_root, "files").filter(F.col("file_name") == "site_blocked")
+    owners = read_table(spark, out_root, "person_role").filter(F.col("role") == "OWNER")
+    licenses = read_table(spark, out_root, "licenses")
+    n_kw = read_table(spark, out_root, "keywords").groupBy("project_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_keywords"))
+    p = projects.select(F.col("id").alias("project_id"), "project_url", "title")
+    out = (p.join(files.select("project_id", "file_name", "file_type", "status"), "project_id")
+           .join(owners.select("project_id", "role"), "project_id")
+           .join(licenses.select("project_id", "license"), "project_id")
+           .join(n_kw, "project_id", "left"))
+    return out.select("project_url", "title", "file_name", "file_type", "status", "role",
+                      "license", F.coalesce("n_keywords", F.lit(0)).alias("n_keywords"))
+
+
 def run_blocked_sources(spark: SparkSession, root: str) -> DataFrame:
-    """The blocked-site placeholder, when the site's seeds give no page."""
-    apply_runtime_conf(spark)
-    responses = read_table(spark, root, "responses")
-    blocked = I.blocked_site(responses, read_table(spark, root, "projects"))
-    return blocked.select(
-        "project_url", "title", F.lit("site_blocked").alias("file_name"),
-        F.lit("").alias("file_type"), F.lit("FAILED_LOGIN_REQUIRED").alias("status"),
-        F.lit("OWNER").alias("role"), "license", F.size("keywords").cast("int").alias("n_keywords"))
+    """Harvest the plain site; when its seeds yield no candidate page the
+    harvest appends the blocked-site placeholder, returned here (no row
+    otherwise)."""
+    out = work_dir(spark, "blocked_sources")
+    harvest(spark, root, root, out, ("site",))
+    return blocked_placeholders(spark, out)
 
 
 def ingest_summary(responses: DataFrame, projects: DataFrame, attempts: DataFrame,

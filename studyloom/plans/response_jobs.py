@@ -11,8 +11,8 @@ from studyloom.operators import downloads as D
 from studyloom.operators import listings as L
 from studyloom.operators import metadata as M
 from studyloom.operators import pages as P
-from studyloom.session import apply_runtime_conf
-from studyloom.sources.catalog import read_table
+from studyloom.session import apply_runtime_conf, work_dir
+from studyloom.sources.catalog import append_new_ids, read_table
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -123,9 +123,24 @@ def run_skip_stored(spark: SparkSession, root: str) -> DataFrame:
     return D.skip_stored(_table(spark, root, "manifest"), _table(spark, root, "stored_paths"))
 
 
+def settle_downloads(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Settle every pending manifest row and append the settled ones to the
+    files table under ``out_root`` (only file ids not yet there); rows still
+    without an outcome stay pending in the manifest. Returns the settlement."""
+    manifest = _table(spark, root, "manifest")
+    settled = D.settle_pending(manifest, _table(spark, root, "attempts"),
+                               _table(spark, root, "stored_paths"))
+    settled.write.mode("errorifexists").parquet(f"{out_root}/settlement")
+    result = spark.read.parquet(f"{out_root}/settlement")
+    existing = _table(spark, root, "files").unionByName(read_table(spark, out_root, "files"))
+    rows = result.filter(F.col("status").isNotNull()).select(
+        F.col("file_id").alias("id"), "project_id", "file_name", "file_type", "status")
+    append_new_ids(spark, out_root, "files", rows, existing)
+    return result
+
+
 def run_download_settlement(spark: SparkSession, root: str) -> DataFrame:
-    return D.settle_pending(_table(spark, root, "manifest"), _table(spark, root, "attempts"),
-                            _table(spark, root, "stored_paths"))
+    return settle_downloads(spark, root, work_dir(spark, "download_settlement"))
 
 
 def run_fetch_queue(spark: SparkSession, root: str) -> DataFrame:
@@ -143,9 +158,15 @@ def run_apply_retries(spark: SparkSession, root: str) -> DataFrame:
                            _table(spark, root, "manifest"), _table(spark, root, "attempts"))
 
 
-def run_retry_failed_files(spark: SparkSession, root: str) -> DataFrame:
-    return D.retry_failed_files(_table(spark, root, "files"), _table(spark, root, "manifest"),
-                                _table(spark, root, "attempts"))
+def run_retry_failed_files(spark: SparkSession, root: str, out_dir: str | None = None,
+                           status: str = D.RETRY_STATUS) -> DataFrame:
+    """Write the files table with retried statuses to a new location (the
+    source is only read) and return it."""
+    out = out_dir or work_dir(spark, "retry_failed_files")
+    D.retry_failed_files(_table(spark, root, "files"), _table(spark, root, "manifest"),
+                         _table(spark, root, "attempts"), status).write.mode(
+        "errorifexists").parquet(f"{out}/files")
+    return read_table(spark, out, "files")
 
 
 def run_no_file_placeholders(spark: SparkSession, root: str) -> DataFrame:

@@ -120,3 +120,22 @@ def test_stream_harvest_equals_batch(spark, small):
     batch = H.run_harvest_all(spark, small)
     assert streamed.columns == batch.columns
     assert sorted_rows(streamed.collect()) == sorted_rows(batch.collect())
+
+
+def test_blocked_site_placeholder_once(spark, small):
+    root = tempfile.mkdtemp(prefix="blocked-")
+    for name in TABLES + ["attempts", "stored_paths"]:
+        read_table(spark, small, name).write.parquet(f"{root}/{name}")
+    # Every seed page of the site failed to load, so there is no candidate page.
+    responses = read_table(spark, small, "responses").withColumn(
+        "http_status", F.when((F.col("source") == "site") & (F.col("kind") == "seed"), F.lit(500))
+        .otherwise(F.col("http_status")))
+    responses.write.parquet(f"{root}/responses")
+    out = tempfile.mkdtemp(prefix="blocked-out-")
+    assert H.harvest(spark, root, root, out, ("site",)).count() == 1
+    rows = H.blocked_placeholders(spark, out).collect()
+    assert [tuple(r) for r in rows] == [(
+        "https://qual.example.edu", "Blocked site", "site_blocked", "", "FAILED_LOGIN_REQUIRED",
+        "OWNER", "Unknown", 3)]
+    assert H.harvest(spark, root, root, out, ("site",)).count() == 0
+    assert H.blocked_placeholders(spark, out).count() == 1
