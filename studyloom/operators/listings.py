@@ -106,14 +106,15 @@ def _keyed_rows(pages: DataFrame) -> DataFrame:
             .withColumn("study_key", J.as_text(_row_key(F.col("source"), F.col("row")))))
 
 
-def page_cutoff(responses: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+def page_cutoff(responses: DataFrame, pages: DataFrame | None = None,
+                sources=("search", "crawl", "dataverse")) -> DataFrame:
     """Pages kept per listing query, with the summary the cutoff used:
     (source, request_key, page_no, query_rank, n_rows, n_counted, reported_total).
 
     n_counted is what the running count adds for the page: rows with a key
     (search), keys not seen on an earlier page (crawl) or all items
-    (dataverse)."""
-    pages = listing_pages(responses) if pages is None else pages
+    (dataverse). ``sources`` names the sources ``pages`` may hold."""
+    pages = listing_pages(responses, sources) if pages is None else pages
     n_rows = F.coalesce(F.size("rows"), F.lit(0))
     keyed = F.size(F.filter("rows", lambda r: _row_key(F.col("source"), r).isNotNull()))
     summary = pages.select(
@@ -121,14 +122,17 @@ def page_cutoff(responses: DataFrame, pages: DataFrame | None = None) -> DataFra
         "reported_total", n_rows.alias("n_rows"),
         F.when(F.col("source") == "search", F.coalesce(keyed, F.lit(0)))
         .when(F.col("source") == "dataverse", n_rows).alias("_n_direct"))
-    # Crawl counts distinct keys: a key counts on the first page it appears on.
-    crawl_rows = _keyed_rows(pages.filter(F.col("source") == "crawl")).filter(
-        F.col("study_key").isNotNull())
-    first_seen = (crawl_rows.groupBy("source", "request_key", "study_key")
-                  .agg(F.min("page_no").alias("page_no"))
-                  .groupBy("source", "request_key", "page_no")
-                  .agg(F.count(F.lit(1)).alias("_n_new")))
-    summary = summary.join(first_seen, ["source", "request_key", "page_no"], "left")
+    if "crawl" in sources:
+        # Crawl counts distinct keys: a key counts on the first page it appears on.
+        crawl_rows = _keyed_rows(pages.filter(F.col("source") == "crawl")).filter(
+            F.col("study_key").isNotNull())
+        first_seen = (crawl_rows.groupBy("source", "request_key", "study_key")
+                      .agg(F.min("page_no").alias("page_no"))
+                      .groupBy("source", "request_key", "page_no")
+                      .agg(F.count(F.lit(1)).alias("_n_new")))
+        summary = summary.join(first_seen, ["source", "request_key", "page_no"], "left")
+    else:
+        summary = summary.withColumn("_n_new", F.lit(None).cast("bigint"))
     counted = F.coalesce(F.col("_n_direct"), F.col("_n_new"), F.lit(0)).cast("bigint")
     summary = summary.withColumn("n_counted", counted).drop("_n_direct", "_n_new")
 
@@ -152,7 +156,7 @@ def page_cutoff(responses: DataFrame, pages: DataFrame | None = None) -> DataFra
 def kept_rows(responses: DataFrame, source: str) -> DataFrame:
     """Rows of the kept pages of one source, with position and study key."""
     pages = listing_pages(responses, (source,))
-    kept = page_cutoff(responses, pages).select("source", "request_key", "page_no")
+    kept = page_cutoff(responses, pages, (source,)).select("source", "request_key", "page_no")
     return _keyed_rows(pages.join(kept, ["source", "request_key", "page_no"], "left_semi"))
 
 
