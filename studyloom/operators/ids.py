@@ -54,6 +54,5 @@ def max_id(*frames_and_columns: tuple[DataFrame, str]) -> DataFrame:
 def with_ids_above(df: DataFrame, order: list[Column], base: DataFrame,
                    name: str = "id") -> DataFrame:
     """Add ``name``: ids base+1, base+2, ... in ``order``. ``base`` is the
-    one-row frame of :func:`max_id`; joining it broadcasts a single value."""
-    with_base = df.crossJoin(F.broadcast(base))
-    return with_dense_rank(with_base, order, name, F.col("_base")).drop("_base")
+    one-row frame of :func:`max_id`, read as a scalar subquery."""
+    return with_dense_rank(df, order, name, base.scalar())

@@ -378,7 +378,7 @@ def assign_ids(records: DataFrame, plan: DataFrame, catalog, manifest: DataFrame
     response, so a rerun over the same inputs writes the same rows."""
     if run_ts is None:
         latest = responses.agg(F.max("fetched_at").cast("timestamp_ntz").alias("_dl"))
-        keyed = records.crossJoin(F.broadcast(latest))
+        keyed = records.withColumn("_dl", latest.scalar())
     else:
         keyed = records.withColumn("_dl", F.lit(run_ts).cast("timestamp_ntz"))
     proj_rows = None

@@ -49,10 +49,9 @@ def file_status_summary(files: DataFrame) -> DataFrame:
 
 def catalog_stats(projects: DataFrame, files: DataFrame) -> DataFrame:
     """File rows per status with the project count repeated on each row."""
-    total = project_count(projects).withColumnRenamed("n_projects", "total_projects")
-    # total is exactly one row, so the cross product cannot grow.
-    return file_status_summary(files).crossJoin(F.broadcast(total)).select(
-        "status", "rank", "n_files", "total_projects")
+    total = project_count(projects).scalar()
+    return file_status_summary(files).select("status", "rank", "n_files",
+                                             total.alias("total_projects"))
 
 
 def extension_counts(files: DataFrame, status: str = SUCCEEDED) -> DataFrame:
@@ -181,12 +180,11 @@ def overall_class_ranking(combined: DataFrame, n_projects_total: DataFrame, top_
                           name_width: int = 48) -> DataFrame:
     """Top classes across repositories with their share of all projects."""
     ranked = class_ranking(combined, None, top_n)
-    total = n_projects_total.select(F.col("n_projects").alias("_total"))
-    # total is a single row.
-    return ranked.crossJoin(F.broadcast(total)).select(
+    total = n_projects_total.select("n_projects").scalar()
+    return ranked.select(
         "rank", class_code("primary_class").alias("code"),
         cut(class_name("primary_class"), name_width).alias("name"), "n_projects",
-        percent(F.col("n_projects"), F.col("_total")).alias("pct"))
+        percent(F.col("n_projects"), total).alias("pct"))
 
 
 def repository_overview(classified: DataFrame, repositories: DataFrame,

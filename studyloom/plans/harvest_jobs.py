@@ -208,27 +208,17 @@ def run_blocked_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_summary(responses: DataFrame, projects: DataFrame, attempts: DataFrame,
                    stored: DataFrame, profiles=I.DEFAULT_PROFILES) -> DataFrame:
-    """Per source: candidates, known, new, and new projects' succeeded files."""
-    spark = responses.sparkSession
-    known_urls = projects.select(F.col("project_url").alias("_known")).distinct()
-    rows = None
+    """Per source, as that source's own harvest would run: candidate studies,
+    those already known, new ones, and the new studies' files settled
+    SUCCEEDED."""
+    cands, plans = None, None
     for name in profiles:
-        cands = I.profile_candidates(responses, name).select("project_url").distinct()
-        flagged = cands.join(known_urls, cands["project_url"] == known_urls["_known"], "left")
-        counts = flagged.agg(F.count(F.lit(1)).alias("candidates"),
-                             F.count("_known").alias("known"))
-        fresh = I.new_studies(I.profile_candidates(responses, name).withColumn(
-            "profile_no", F.lit(0)), projects)
-        records = I.profile_records(fresh, responses, name)
+        mine = I.profile_candidates(responses, name).withColumn("profile_no", F.lit(0))
+        records = I.profile_records(I.new_studies(mine, projects), responses, name)
         plan = I.profile_file_plan(records, responses, attempts, stored, name)
-        ok = plan.agg(F.count_if(F.col("status") == "SUCCEEDED").alias("files_succeeded"))
-        row = counts.crossJoin(ok).select(
-            F.lit(name).alias("source"), F.col("candidates").cast("bigint"),
-            F.col("known").cast("bigint"),
-            (F.col("candidates") - F.col("known")).cast("bigint").alias("new"),
-            F.col("files_succeeded").cast("bigint"))
-        rows = row if rows is None else rows.unionByName(row)
-    return rows
+        cands = mine if cands is None else cands.unionByName(mine)
+        plans = plan if plans is None else plans.unionByName(plan)
+    return I.batch_summary(cands, I.new_studies(cands, projects), plans, profiles)
 
 
 def run_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +237,7 @@ def run_project_records(spark: SparkSession, root: str) -> DataFrame:
                                 read_table(spark, root, "attempts"),
                                 read_table(spark, root, "stored_paths"))
     latest = responses.agg(F.max("fetched_at").cast("timestamp_ntz").alias("_dl"))
-    keyed = records.crossJoin(F.broadcast(latest))
+    keyed = records.withColumn("_dl", latest.scalar())
     parts = []
     for name, profile in M.PROFILES.items():
         mine = keyed.filter(F.col("source") == name)
