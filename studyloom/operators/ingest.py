@@ -72,12 +72,16 @@ def loaded_pages(responses: DataFrame, source: str = "site") -> DataFrame:
 
 
 def profile_candidates(responses: DataFrame, name: str,
-                       settings: HarvestSettings = HarvestSettings()) -> DataFrame:
+                       settings: HarvestSettings = HarvestSettings(),
+                       strict_status: bool = True) -> DataFrame:
     """(source, study_key, project_url, row_json, ord) for one source; ord
-    orders studies as the source lists them."""
+    orders studies as the source lists them. With ``strict_status`` a
+    dataverse listing page must also carry status 'OK', as the harvest
+    requires; without it the listing rules alone decide."""
     profile = settings.profile(name)
     if name in ("search", "dataverse"):
-        seen = L.dedup_first_seen(responses, (name,))
+        require_ok = ("dataverse",) if strict_status else ()
+        seen = L.dedup_first_seen(responses, (name,), require_ok)
         return seen.select("source", "study_key",
                            M.project_url(profile, F.col("study_key")).alias("project_url"),
                            "row_json", _order(F.col("query_rank"), F.col("page_no"),

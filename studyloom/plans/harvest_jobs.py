@@ -150,7 +150,8 @@ def run_new_projects(spark: SparkSession, root: str) -> DataFrame:
     """Candidates of the listing sources whose project URL is not stored."""
     apply_runtime_conf(spark)
     responses = read_table(spark, root, "responses")
-    parts = [I.profile_candidates(responses, n) for n in ("search", "crawl", "dataverse")]
+    parts = [I.profile_candidates(responses, n, strict_status=False)
+             for n in ("search", "crawl", "dataverse")]
     cands = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return I.new_studies(cands, read_table(spark, root, "projects")).select(
         "source", "study_key", "project_url")

@@ -318,3 +318,20 @@ def test_file_status_summary_order(spark):
            file_status_summary(files).orderBy("rank").collect()]
     assert got == [("B", 1, 1), ("b", 2, 2)]
     assert files.select(F.count("*")).first()[0] == 3
+
+
+def test_dataverse_error_page_stops_the_harvest_only(spark):
+    from studyloom.operators import ingest as I
+
+    def page(page_no, status, ids):
+        body = {"status": status, "data": {"total_count": 6, "items": [
+            {"global_id": f"doi:10.0/X{i}", "name": f"n{i}"} for i in ids]}}
+        return {"source": "dataverse", "kind": "listing", "request_key": "q", "query_rank": 1,
+                "page_no": page_no, "page_size": 2, "body": json.dumps(body)}
+    responses = _responses(spark, [page(1, "OK", [1, 2]), page(2, "ERROR", [3, 4]),
+                                   page(3, "OK", [5, 6])])
+    listed = sorted(r["global_id"] for r in L.dataset_listing(responses).collect())
+    assert listed == [f"doi:10.0/X{i}" for i in range(1, 7)]
+    harvested = sorted(r["study_key"] for r in
+                       I.profile_candidates(responses, "dataverse").collect())
+    assert harvested == ["doi:10.0/X1", "doi:10.0/X2"]
