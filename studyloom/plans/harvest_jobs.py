@@ -20,7 +20,7 @@ from studyloom.operators import metadata as M
 from studyloom.operators import pages as P
 from studyloom.session import apply_runtime_conf, path_exists, work_dir
 from studyloom.sources.catalog import (CATALOG_TABLES, Catalog, append_new_ids, open_catalog,
-                                       read_table)
+                                       read_table, seed_repositories)
 
 BATCH_TABLES = ("projects", "keywords", "person_role", "licenses", "manifest", "files")
 _KEYS = {"manifest": "file_id"}
@@ -78,6 +78,11 @@ def harvest(spark: SparkSession, inputs_root: str, catalog_root: str, out_root:
     Returns the batch's projects (catalog columns plus 'source')."""
     apply_runtime_conf(spark)
     finish_staged_batches(spark, catalog_root, out_root)
+    # The repositories the sources write to are added when their id is missing.
+    stored_repositories = read_table(spark, catalog_root, "repositories").unionByName(
+        read_table(spark, out_root, "repositories"))
+    append_new_ids(spark, out_root, "repositories",
+                   seed_repositories(stored_repositories.limit(0)), stored_repositories)
     catalog = open_harvest_catalog(spark, catalog_root, out_root)
     if responses is None:
         responses = read_table(spark, inputs_root, "responses")

@@ -139,3 +139,18 @@ def test_blocked_site_placeholder_once(spark, small):
         "OWNER", "Unknown", 3)]
     assert H.harvest(spark, root, root, out, ("site",)).count() == 0
     assert H.blocked_placeholders(spark, out).count() == 1
+
+
+def test_harvest_adds_missing_seed_repositories(spark, small):
+    root = tempfile.mkdtemp(prefix="seeds-")
+    for name in TABLES + ["attempts", "stored_paths", "responses"]:
+        df = read_table(spark, small, name)
+        if name == "repositories":
+            df = df.filter(F.col("id") != 2)
+        df.write.parquet(f"{root}/{name}")
+    out = tempfile.mkdtemp(prefix="seeds-out-")
+    H.harvest(spark, root, root, out, ("site",))
+    added = [tuple(r) for r in read_table(spark, out, "repositories").collect()]
+    assert added == [(2, "dv_commons", "https://dv.commons.example.net")]
+    H.harvest(spark, root, root, out, ("site",))
+    assert read_table(spark, out, "repositories").count() == 1
