@@ -27,7 +27,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.functions import jsonvalues as J
 from studyloom.functions.text import folder_from_url, safe_file_name, strip
 from studyloom.operators import downloads as D
 from studyloom.operators import listings as L

@@ -14,7 +14,7 @@ import pytest
 from studyloom.plans import response_jobs as R
 
 from conftest import data_dir, sorted_rows
-from test_listings_brute_force import (_latest_usable, _names, _suffix, first_truthy, kept_pages,
+from test_listings_brute_force import (_latest_usable, _suffix, first_truthy, kept_pages,
                                        parse, row_key, text, truthy, usable)
 
 DOMAIN = "qual.example.edu"
