@@ -75,7 +75,12 @@ def orphan_rows(catalog: Catalog) -> DataFrame:
 
 
 def duplicate_file_ids(files: DataFrame) -> DataFrame:
-    """Ids of file rows that repeat a lower-id row's (project_id, file_name)."""
+    """Ids of file rows that repeat a lower-id row's (project_id, file_name).
+
+    The lowest id per key is a partial aggregate joined back, not a window: a
+    window would hold a heavily repeated key's rows in one task, while the
+    aggregate reduces it on the map side and adaptive execution can split a
+    skewed join partition."""
     first = files.groupBy("project_id", "file_name").agg(F.min("id").alias("_first"))
     return (files.join(first, ["project_id", "file_name"])
             .filter(F.col("id") > F.col("_first")).select("id"))
