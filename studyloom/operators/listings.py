@@ -145,21 +145,62 @@ def page_cutoff(responses: DataFrame, pages: DataFrame | None = None,
     counted = F.coalesce(F.col("_n_direct"), F.col("_n_new"), F.lit(0)).cast("bigint")
     summary = summary.withColumn("n_counted", counted).drop("_n_direct", "_n_new")
 
-    w = Window.partitionBy("source", "request_key").orderBy("page_no")
-    running = F.sum("n_counted").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    in_sequence = F.col("page_no") == F.row_number().over(w)
-    stop_before = ~F.col("usable") | (F.col("n_rows") == 0) | ~in_sequence
-    stop_after = ((F.col("n_rows") < F.coalesce(F.col("page_size"), F.lit(0)))
-                  | (running >= F.coalesce(F.col("reported_total"), F.lit(0))))
-    flagged = summary.filter(F.col("page_no").isNotNull()).select(
-        "*", stop_before.alias("_before"), stop_after.alias("_after"))
-    blocked = F.max(F.col("_before") | F.col("_after")).over(
-        w.rowsBetween(Window.unboundedPreceding, -1))
-    kept = flagged.withColumn("_blocked", F.coalesce(blocked, F.lit(False))).filter(
-        ~F.col("_before") & ~F.col("_blocked"))
-    return kept.select("source", "request_key", "page_no", "query_rank",
-                       F.col("n_rows").cast("bigint").alias("n_rows"), "n_counted",
-                       "reported_total")
+    return _cut_pages(summary.filter(F.col("page_no") >= 1)).select(
+        "source", "request_key", "page_no", "query_rank",
+        F.col("n_rows").cast("bigint").alias("n_rows"), "n_counted", "reported_total")
+
+
+_QUERY = ("source", "request_key")
+
+
+def _cut_pages(summary: DataFrame) -> DataFrame:
+    """Pages of each query before its first stop.
+
+    A query stops at the first of: a page that is unusable or empty (before
+    itself), the page after one that is short or whose running count reaches
+    the reported total, and the first missing page number. Each is a per-query
+    minimum, so no step gathers a whole query, however many pages it has,
+    into one task: the running count is a blocked prefix sum, the stop is a
+    partial aggregate, and gaps come from an anti-join on the page number."""
+    counted = running_sum(summary, _QUERY, "page_no", F.col("n_counted"), "_cum")
+    before = ~F.col("usable") | (F.col("n_rows") == 0)
+    after = ((F.col("n_rows") < F.coalesce(F.col("page_size"), F.lit(0)))
+             | (F.col("_cum") >= F.coalesce(F.col("reported_total"), F.lit(0))))
+    stop = F.least(F.when(before, F.col("page_no")), F.when(after, F.col("page_no") + 1))
+    stops = counted.groupBy(*_QUERY).agg(F.min(stop).alias("_stop"),
+                                         F.min("page_no").alias("_first"))
+    present = summary.select(*_QUERY, "page_no")
+    following = present.select(*_QUERY, (F.col("page_no") + 1).alias("page_no"))
+    gaps = (following.join(present, [*_QUERY, "page_no"], "left_anti")
+            .groupBy(*_QUERY).agg(F.min("page_no").alias("_gap")))
+    limits = stops.join(gaps, list(_QUERY), "left").select(
+        *_QUERY, F.least("_stop", "_gap", F.when(F.col("_first") > 1, F.lit(1))).alias("_limit"))
+    kept = counted.join(limits, list(_QUERY), "left")
+    return kept.filter(F.col("_limit").isNull() | (F.col("page_no") < F.col("_limit"))).drop(
+        "_cum", "_limit")
+
+
+def running_sum(df: DataFrame, keys, order: str, value: Column, name: str,
+                block: int = 4096) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows with the same ``keys``
+    and an ``order`` (a non-negative integer) up to this row's.
+
+    Rows are cut into fixed blocks of ``order``: a window sums inside each
+    (keys, block), and each block's offset is the sum of the earlier blocks
+    of its keys, read from one row per block. No task ever holds more than
+    one block of a group, so a group holding most rows still spreads."""
+    keys = list(keys)
+    d = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block))).withColumn(
+        "_val", F.coalesce(value.cast("bigint"), F.lit(0)))
+    blocks = d.groupBy(*keys, "_blk").agg(F.sum("_val").alias("_bsum"))
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(*keys, "_blk",
+                            F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)).alias("_off"))
+    inside = (Window.partitionBy(*keys, "_blk").orderBy(order)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    out = d.withColumn("_in", F.sum("_val").over(inside)).join(offsets, [*keys, "_blk"], "left")
+    return out.withColumn(name, (F.col("_off") + F.col("_in")).cast("bigint")).drop(
+        "_blk", "_val", "_in", "_off")
 
 
 def kept_rows(responses: DataFrame, source: str, require_ok=()) -> DataFrame:

@@ -335,3 +335,28 @@ def test_dataverse_error_page_stops_the_harvest_only(spark):
     harvested = sorted(r["study_key"] for r in
                        I.profile_candidates(responses, "dataverse").collect())
     assert harvested == ["doi:10.0/X1", "doi:10.0/X2"]
+
+
+def test_running_sum_across_blocks(spark):
+    import random
+    rng = random.Random(7)
+    rows = [(g, n, rng.randint(0, 5)) for g in ("a", "b") for n in range(1, 40) if rng.random() < 0.8]
+    df = spark.createDataFrame(rows, "g string, n int, v int")
+    got = {(r["g"], r["n"]): r["s"] for r in
+           L.running_sum(df, ["g"], "n", F.col("v"), "s", block=3).collect()}
+    for g in ("a", "b"):
+        total = 0
+        for _, n, v in sorted(r for r in rows if r[0] == g):
+            total += v
+            assert got[(g, n)] == total
+
+
+def test_page_cutoff_gaps(spark):
+    def rows(n, start):
+        return [{"idno": f"s{start}-{i}"} for i in range(n)]
+    cases = {"no_first": [2, 3], "hole": [1, 2, 4, 5]}
+    data = [_listing("search", key, p, rows(2, p), 100) for key, ps in cases.items() for p in ps]
+    got = {}
+    for r in L.page_cutoff(_responses(spark, data)).collect():
+        got.setdefault(r["request_key"], []).append(r["page_no"])
+    assert {k: sorted(v) for k, v in got.items()} == {"hole": [1, 2]}
