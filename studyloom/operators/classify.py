@@ -266,3 +266,57 @@ def classify_projects(projects: DataFrame, files: DataFrame, keywords: DataFrame
              .withColumn("type", type_of_tier(F.col("tier")))
              .drop("_tid", "tier"))
     return with_topic(typed, keywords, rules, names).drop("rule_no")
+
+
+# ---------------------------------------------------------------------------
+# Auditing the subject rules
+
+def _bounded_regex(pattern: str) -> str:
+    """A Java regular expression for ``pattern`` not glued to an ASCII letter or
+    digit, checked only on a side where the pattern itself starts or ends with
+    one (a leading or trailing space is its own boundary)."""
+    before = r"(?<![a-z0-9])" if pattern[:1].isalnum() else ""
+    after = r"(?![a-z0-9])" if pattern[-1:].isalnum() else ""
+    return before + literal_pattern(pattern) + after
+
+
+def rule_pattern_audit(projects: DataFrame, keywords: DataFrame, rules=DEFAULT_RULES,
+                       names: dict[str, str] = CLASS_NAMES) -> DataFrame:
+    """Per subject rule and pattern: n_projects, the projects the rule labels
+    whose text contains the pattern, and n_inside_word, those among them
+    where every occurrence sits inside a longer word (a substring match such
+    as 'hiv' in 'archive').
+
+    The text is split as the classifier splits it (title, description and
+    first keyword; then each keyword after a space), and each piece is tested
+    only against the patterns of its project's winning rule, so a project's
+    keywords are never gathered into one string."""
+    rules = tuple(rules)
+    labeled = (topic_class(projects, keywords, rules, names)
+               .filter(F.col("rule_no").isNotNull())
+               .select("id", "rule_no", "primary_class"))
+    first_kw = keywords.groupBy(F.col("project_id").alias("id")).agg(
+        F.min_by("keyword", "id").alias("_first"))
+    head = projects.join(first_kw, "id", "left").select(
+        "id", F.lower(F.concat(F.coalesce("title", F.lit("")), F.lit(" "),
+                               F.coalesce("description", F.lit("")), F.lit(" "),
+                               F.coalesce("_first", F.lit("")))).alias("text"))
+    pieces = head.unionByName(keywords.select(
+        F.col("project_id").alias("id"), F.lower(F.concat(F.lit(" "), "keyword")).alias("text")))
+    per_rule = F.create_map(*[x for i, r in enumerate(rules, 1) for x in (
+        F.lit(i), F.array(*[F.struct(F.lit(p).alias("pattern"),
+                                     F.lit(_bounded_regex(p)).alias("bounded"))
+                            for p in r.patterns]))])
+    tested = (pieces.join(labeled, "id", "inner")
+              .select("id", "rule_no", "primary_class", "text",
+                      F.explode(F.element_at(per_rule, F.col("rule_no"))).alias("_p")))
+    flags = tested.select(
+        "id", "rule_no", "primary_class", F.col("_p.pattern").alias("pattern"),
+        F.instr(F.col("text"), F.col("_p.pattern")).alias("_at"),
+        F.rlike(F.col("text"), F.col("_p.bounded")).alias("_bounded"))
+    per_project = (flags.groupBy("id", "rule_no", "primary_class", "pattern")
+                   .agg(F.max(F.col("_at") > 0).alias("_hit"), F.max("_bounded").alias("_bounded"))
+                   .filter(F.col("_hit")))
+    return per_project.groupBy("rule_no", "primary_class", "pattern").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_projects"),
+        F.count_if(~F.col("_bounded")).cast("bigint").alias("n_inside_word"))

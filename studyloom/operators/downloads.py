@@ -177,3 +177,18 @@ def retry_failed_files(files: DataFrame, manifest: DataFrame, attempts: DataFram
     man = manifest.select(F.col("file_id").alias("id"), "file_url", "dest_path")
     queued = failed.join(man, "id", "inner").dropDuplicates(["id"])
     return _apply_outcomes(files, queued, attempts)
+
+
+def retry_outcome_summary(files: DataFrame, manifest: DataFrame, attempts: DataFrame,
+                          status: str = RETRY_STATUS) -> DataFrame:
+    """What a retry pass changed: for the files in ``status`` that the
+    manifest knows, the number that now have each status (unchanged when
+    no attempt was recorded)."""
+    retried = files.filter(F.col("status") == status).join(
+        manifest.select(F.col("file_id").alias("id")).distinct(), "id", "left_semi")
+    after = retry_failed_files(files, manifest, attempts, status).select(
+        "id", F.col("status").alias("status_after"))
+    return (retried.select("id", F.col("status").alias("status_before"))
+            .join(after, "id", "inner")
+            .groupBy("status_before", "status_after")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_files")))

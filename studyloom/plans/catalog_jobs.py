@@ -263,3 +263,8 @@ def run_repository_file_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def run_keyword_counts(spark: SparkSession, root: str) -> DataFrame:
     return R.keyword_counts(_catalog(spark, root).keywords)
+
+
+def run_class_rule_audit(spark: SparkSession, root: str) -> DataFrame:
+    cat = _catalog(spark, root)
+    return C.rule_pattern_audit(cat.projects, cat.keywords)

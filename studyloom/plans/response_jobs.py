@@ -202,3 +202,8 @@ def run_material_links(spark: SparkSession, root: str) -> DataFrame:
 
 def run_dedup_links(spark: SparkSession, root: str) -> DataFrame:
     return P.dedup_links(P.material_links(_responses(spark, root), "crawl", ignore_case=True))
+
+
+def run_retry_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    return D.retry_outcome_summary(_table(spark, root, "files"), _table(spark, root, "manifest"),
+                                   _table(spark, root, "attempts"))

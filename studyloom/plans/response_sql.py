@@ -98,3 +98,16 @@ WHERE CASE
   WHEN kind IN ('materials', 'seed', 'page') THEN coalesce(http_status = 200, false) AND error IS NULL
   ELSE false END
 """
+
+RETRY_OUTCOME_SUMMARY_SQL = f"""
+WITH {_LATEST}, retried AS (
+  SELECT f.id, f.status AS status_before, l.status AS attempt_status FROM files f
+  JOIN (SELECT DISTINCT file_id FROM manifest) k ON k.file_id = f.id
+  LEFT JOIN manifest m ON m.file_id = f.id
+  LEFT JOIN latest l ON m.file_url = l.file_url AND m.dest_path = l.dest_path
+  WHERE f.status = 'FAILED_HTTP_429'
+)
+SELECT status_before, coalesce(attempt_status, status_before) AS status_after,
+       CAST(count(*) AS BIGINT) AS n_files
+FROM retried GROUP BY 1, 2
+"""

@@ -266,3 +266,33 @@ def test_keyword_counts(spark, responses):
         projects.add(r["project_id"])
     expected = [(k, n, len(ps)) for k, (n, ps) in counts.items()]
     assert sorted_rows(C.run_keyword_counts(spark, folder).collect()) == sorted_rows(expected)
+
+
+def test_class_rule_audit(spark, responses):
+    from studyloom.operators.classify import DEFAULT_RULES, CLASS_NAMES
+    from studyloom.plans import catalog_jobs as C
+    folder, _ = responses
+    kws = {}
+    for r in sorted(pq.read_table(f"{folder}/keywords.parquet").to_pylist(), key=lambda r: r["id"]):
+        kws.setdefault(r["project_id"], []).append(r["keyword"])
+    counts = {}
+    for p in pq.read_table(f"{folder}/projects.parquet").to_pylist():
+        joined = ", ".join(kws[p["id"]]) if p["id"] in kws else ""
+        text = f"{p['title'] or ''} {p['description'] or ''} {joined}".lower()
+        rule_no = next((i for i, r in enumerate(DEFAULT_RULES, 1)
+                        if any(x in text for x in r.patterns)), None)
+        if rule_no is None:
+            continue
+        rule = DEFAULT_RULES[rule_no - 1]
+        label = f"{rule.primary}: {CLASS_NAMES[rule.primary]}"
+        for pat in rule.patterns:
+            if pat not in text:
+                continue
+            before = r"(?<![a-z0-9])" if pat[:1].isalnum() else ""
+            after = r"(?![a-z0-9])" if pat[-1:].isalnum() else ""
+            bounded = re.search(before + re.escape(pat) + after, text) is not None
+            c = counts.setdefault((rule_no, label, pat), [0, 0])
+            c[0] += 1
+            c[1] += 0 if bounded else 1
+    expected = [(k[0], k[1], k[2], v[0], v[1]) for k, v in counts.items()]
+    assert sorted_rows(C.run_class_rule_audit(spark, folder).collect()) == sorted_rows(expected)

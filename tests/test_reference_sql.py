@@ -60,6 +60,7 @@ CASES = {
     "retry_failed_files": (R.run_retry_failed_files, RS.RETRY_FAILED_FILES_SQL),
     "no_file_placeholders": (R.run_no_file_placeholders, RS.NO_FILE_PLACEHOLDERS_SQL),
     "duplicate_projects": (C.run_duplicate_projects, CS.DUPLICATE_PROJECTS_SQL),
+    "retry_outcome_summary": (R.run_retry_outcome_summary, RS.RETRY_OUTCOME_SUMMARY_SQL),
     "repository_file_outcomes": (C.run_repository_file_outcomes,
                                  CS.REPOSITORY_FILE_OUTCOMES_SQL),
 }
