@@ -87,3 +87,14 @@ def _literal_pattern(text: str) -> str:
 def literal_pattern(text: str) -> str:
     """A Java regular expression matching ``text`` literally."""
     return _literal_pattern(text)
+
+
+def display_name(name: Column | str, lookup: dict[str, str] | None = None) -> Column:
+    """Name to show for a repository: its entry in ``lookup``, else the name
+    with each word capitalised."""
+    name = col_of(name)
+    fallback = F.initcap(F.translate(name, "_", " "))
+    if not lookup:
+        return fallback
+    names = F.create_map(*[x for k, v in lookup.items() for x in (F.lit(k), F.lit(v))])
+    return F.coalesce(F.try_element_at(names, name), fallback)

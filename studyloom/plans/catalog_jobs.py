@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyloom.functions.text import display_name
 from studyloom.operators import classify as C
 from studyloom.operators import quality as Q
 from studyloom.operators import reports as R
@@ -217,12 +218,17 @@ def run_class_chart_series(spark: SparkSession, root: str) -> DataFrame:
     return R.class_chart_series(counts, R.combined_class_counts(counts))
 
 
-def report_tables(classified_projects: DataFrame, repositories: DataFrame) -> dict[str, DataFrame]:
-    """All tables behind the repository report, from classified projects."""
+def report_tables(classified_projects: DataFrame, repositories: DataFrame,
+                  display_names: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """All tables behind the repository report, from classified projects. The
+    scorecard also carries each repository's display name (``display_names``,
+    else the name in title case)."""
     counts = R.repository_class_counts(classified_projects, repositories)
     combined = R.combined_class_counts(counts)
+    scorecard = R.repository_scorecard(classified_projects, repositories)
     return {
-        "repository_scorecard": R.repository_scorecard(classified_projects, repositories),
+        "repository_scorecard": scorecard.withColumn(
+            "display_name", display_name("repository", display_names)),
         "type_share": R.type_share(classified_projects, repositories),
         "repository_class_ranking": R.repository_class_ranking(counts),
         "class_chart_series": R.class_chart_series(counts, combined),

@@ -76,6 +76,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+# Landed responses are best stored partitioned by these columns: every step of
+# a harvest reads one source and kind, so its scan is pruned to that folder.
+RESPONSE_PARTITIONS = ("source", "kind")
+
+
+def land_responses(responses: DataFrame, path: str) -> None:
+    """Append fetched responses under ``path`` in the partitioned layout."""
+    responses.write.mode("append").partitionBy(*RESPONSE_PARTITIONS).parquet(path)
+
+
 @dataclass
 class Catalog:
     """The six catalog tables as DataFrames."""

@@ -29,3 +29,22 @@ def test_csv_round_trip(spark):
     got = {r["id"]: r["keyword"] for r in back.collect()}
     for i, v in enumerate(ODD_VALUES):
         assert got[i] == (v if v != "" else None)
+
+
+def test_partitioned_responses_are_pruned(spark):
+    from conftest import data_dir
+    from studyloom.operators.listings import latest_usable
+    from studyloom.sources.catalog import land_responses, read_table
+    out = tempfile.mkdtemp(prefix="landed-")
+    land_responses(read_table(spark, data_dir("sf0.001"), "responses"), f"{out}/responses")
+    landed = read_table(spark, out, "responses")
+    assert landed.count() == read_table(spark, data_dir("sf0.001"), "responses").count()
+    plan = latest_usable(landed, "search", "detail")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(source" in plan and "(source#" in plan
+
+
+def test_display_name(spark):
+    from studyloom.functions.text import display_name
+    df = spark.createDataFrame([("nada_archive",), ("dv_commons",)], "name string")
+    got = [r[0] for r in df.select(display_name("name", {"dv_commons": "Dataverse Commons"})).collect()]
+    assert got == ["Nada Archive", "Dataverse Commons"]
