@@ -2,7 +2,9 @@
 
 Each micro-batch lands its responses (exact repeats of rows already landed
 are dropped) and then plans the harvest over everything landed so far into
-a new snapshot folder; a pointer row marks the snapshot complete. The
+a new snapshot folder; a pointer row marks the snapshot complete and records
+how many rows were landed when it was planned. A batch that lands nothing new
+keeps the current snapshot. The
 catalog view is the newest complete snapshot, so it always equals a batch
 harvest of all landed responses, whatever the batch boundaries or arrival
 order: a study whose detail arrives after its listing is re-planned with the
@@ -54,11 +56,21 @@ def start_harvest_stream(responses_stream: DataFrame, inputs_root: str, catalog_
         if path_exists(spark, landed_path):
             seen = spark.read.parquet(landed_path).select(_ROW_KEY)
             fresh = fresh.join(seen, _ROW_KEY, "left_anti")
-        fresh.write.mode("append").parquet(landed_path)
+        staged = f"{root}/landing/{batch_id:012d}-{uuid.uuid4().hex}"
+        fresh.write.mode("errorifexists").parquet(staged)
+        fresh = spark.read.parquet(staged)
+        if not fresh.isEmpty():
+            fresh.write.mode("append").parquet(landed_path)
+        n_landed = spark.read.parquet(landed_path).count() if path_exists(spark, landed_path) else 0
+        current = _current(spark, root)
+        if current is not None and current[1] == n_landed:
+            # Nothing new was landed since the current snapshot was planned.
+            return
         snapshot = f"{root}/snapshots/{batch_id:012d}-{uuid.uuid4().hex}"
         harvest(spark, inputs_root, catalog_root, snapshot, profiles, run_ts,
                 responses=landed_responses(spark, root))
-        spark.createDataFrame([(batch_id, snapshot)], "batch_id bigint, path string").write.mode(
+        spark.createDataFrame([(batch_id, snapshot, n_landed)],
+                              "batch_id bigint, path string, n_landed bigint").write.mode(
             "append").parquet(f"{root}/_snapshots")
 
     writer = (responses_stream.writeStream.option("checkpointLocation", checkpoint_dir)
@@ -68,13 +80,20 @@ def start_harvest_stream(responses_stream: DataFrame, inputs_root: str, catalog_
     return writer.start()
 
 
-def current_snapshot(spark: SparkSession, out_root: str) -> str | None:
-    """Folder of the newest complete snapshot (one small pointer value)."""
+def _current(spark: SparkSession, out_root: str):
+    """(folder, landed row count) of the newest complete snapshot, or None."""
     pointers = f"{out_root.rstrip('/')}/_snapshots"
     if not path_exists(spark, pointers):
         return None
-    row = spark.read.parquet(pointers).agg(F.max_by("path", "batch_id").alias("p")).first()
-    return row["p"] if row else None
+    row = spark.read.parquet(pointers).agg(
+        F.max_by(F.struct("path", "n_landed"), "batch_id").alias("p")).first()
+    return (row["p"]["path"], row["p"]["n_landed"]) if row and row["p"] else None
+
+
+def current_snapshot(spark: SparkSession, out_root: str) -> str | None:
+    """Folder of the newest complete snapshot (one small pointer value)."""
+    current = _current(spark, out_root)
+    return current[0] if current else None
 
 
 def read_stream_responses(spark: SparkSession, folder: str, max_files_per_trigger=None):

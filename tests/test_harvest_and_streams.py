@@ -154,3 +154,20 @@ def test_harvest_adds_missing_seed_repositories(spark, small):
     assert added == [(2, "dv_commons", "https://dv.commons.example.net")]
     H.harvest(spark, root, root, out, ("site",))
     assert read_table(spark, out, "repositories").count() == 1
+
+
+def test_stream_harvest_skips_batches_of_repeats(spark, small):
+    from studyloom.streaming import harvest_stream as HS
+    root = tempfile.mkdtemp(prefix="stream-repeats-")
+    for name in TABLES + ["attempts", "stored_paths"]:
+        read_table(spark, small, name).write.parquet(f"{root}/{name}")
+    responses = read_table(spark, small, "responses")
+    responses.write.parquet(f"{root}/responses")
+    responses.write.mode("append").parquet(f"{root}/responses")
+    out = tempfile.mkdtemp(prefix="stream-repeats-out-")
+    HS.start_harvest_stream(HS.read_stream_responses(spark, root, 1), root, root, out,
+                            f"{out}/_checkpoint").awaitTermination()
+    pointers = spark.read.parquet(f"{out}/_snapshots").collect()
+    # The second file repeats the first exactly, so only one snapshot is planned.
+    assert len(pointers) == 1
+    assert pointers[0]["n_landed"] == responses.distinct().count()
