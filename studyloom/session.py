@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     # Python's JSON parser accepts repeated object keys (the last one wins);
     # landed bodies must parse the same way.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The harvest's plans are large; keep only recent query descriptions on
+    # the driver instead of the last thousand.
+    "spark.sql.ui.retainedExecutions": "20",
 }
 
 

@@ -21,6 +21,7 @@ def data_dir(scale: str) -> str:
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("studyloom-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in RECOMMENDED_CONF.items():
