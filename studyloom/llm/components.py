@@ -17,7 +17,7 @@ def connected_components(links: DataFrame, work: WorkFolder) -> DataFrame:
     passes; joins meet plain tables, so a node with very many neighbours is split.
     Links with a null end are ignored; an empty table gives no rows.
     """
-    links = links.where("a is not null and b is not null")
+    links = work.stage(links.where("a is not null and b is not null"))
     both = work.stage(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
     labels = work.stage(both.groupBy(F.col("a").alias("node"))
                         .agg(F.least(F.min("b"), F.col("a")).alias("label"))

@@ -8,16 +8,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyloom.llm.archives import archive_pages, read_archives
 from studyloom.llm.decontamination import contaminated_documents
 from studyloom.llm.packing import pack_documents
 from studyloom.llm.quality import RuleEnsemble, fit_rules, labels_by_id, text_statistics
 from studyloom.llm.sharding import assign_shards
 from studyloom.llm.simhash import near_duplicates
 from studyloom.llm.surrogates import with_surrogates
+from studyloom.llm.toxicity import clause_weights, learned_stems, toxicity_score, with_clause_counts
 from studyloom.llm.workfolder import WorkFolder
+from studyloom.session import checkpoint_root
 
 # Score from which a document counts as good.
 GOOD_FROM = 0.3
+# Score from which a document counts as toxic.
+TOXIC_FROM = 0.7
 # For repeatable results here; a real release uses a secret key of its own.
 SURROGATE_KEY = "studyloom"
 
@@ -80,3 +85,31 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     score = model.score("statistics")
     return rows.select("doc_id", QUALITY_HELD_OUT.alias("held_out"), score.alias("score"),
                        (score >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+TOXICITY_HELD_OUT = F.coalesce(remainder("doc_id", 3) == 1, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, root: str, lexicon_rows: int = 10_000) -> DataFrame:
+    """All documents with the probability that their text is toxic.
+
+    The insult lexicon is learned from about ``lexicon_rows`` labelled documents at
+    most, chosen by a hash of their id; the clause weights from all that may be used."""
+    work = WorkFolder(spark, "toxicity")
+    docs = table(spark, root, "documents")
+    known = work.stage(labels_by_id(table(spark, root, "labels"), "doc_id", "toxic", TOXICITY_HELD_OUT))
+    parts = 1_000_000
+    sample = known.where(F.pmod(F.xxhash64("id"), F.lit(parts)) < parts * lexicon_rows // max(known.count(), lexicon_rows))
+    texts = work.stage(docs.join(sample, F.col("doc_id") == F.col("id")).select("text", "label"))
+    counts = work.stage(with_clause_counts(docs, learned_stems(texts, "text", "label")))
+    score = toxicity_score(clause_weights(counts.join(known, "id")))
+    return counts.withColumnRenamed("id", "doc_id").select(
+        "doc_id", TOXICITY_HELD_OUT.alias("held_out"), score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to web archives and read back, with size, digest and type."""
+    files = archive_pages(table(spark, root, "pages"))
+    chunks = read_archives(files.repartition("path"), checkpoint_root(spark), with_data=False)
+    return chunks.where("last").select(F.col("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"),
+                                       F.col("digest").alias("payload_digest"), "record_type", "refers_to")
