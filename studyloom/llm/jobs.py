@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from studyloom.llm.archives import archive_pages, read_archives
 from studyloom.llm.decontamination import contaminated_documents
+from studyloom.llm.embeddings import near_duplicate_vectors
 from studyloom.llm.packing import pack_documents
 from studyloom.llm.quality import RuleEnsemble, fit_rules, labels_by_id, text_statistics
+from studyloom.llm.repeats import repeated_passages
 from studyloom.llm.sharding import assign_shards
 from studyloom.llm.simhash import near_duplicates
 from studyloom.llm.surrogates import with_surrogates
@@ -113,3 +115,14 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     chunks = read_archives(files.repartition("path"), checkpoint_root(spark), with_data=False)
     return chunks.where("last").select(F.col("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"),
                                        F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every stretch of 50 words or more that a document shares with another one."""
+    return repeated_passages(table(spark, root, "documents"), min_words=50).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings with their links at a cosine of 0.93 and their component."""
+    found = near_duplicate_vectors(table(spark, root, "embeddings"), threshold=0.93)
+    return found.withColumnRenamed("id", "vec_id").withColumnRenamed("component", "component_id")
