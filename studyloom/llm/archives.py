@@ -8,9 +8,10 @@ A payload that an earlier record has is written as a revisit of that record.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
-import io
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
@@ -53,6 +54,7 @@ def record_head(row: dict, written: str) -> bytes:
 def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
     """Write the rows' records to WARC files in ``folder``; gives (path, records).
 
+    Each record is a gzip member of its own, so a reader can start at any of them.
     The chunks of a record must follow each other. Each attempt of a task writes files
     of its own, and only those of the attempt that ends well are returned."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,14 +71,15 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
                         done.append((path, records))
                         out, records = None, 0
                     if not out:
-                        path = f"{root}/{uuid.uuid4().hex}.warc"
+                        path = f"{root}/{uuid.uuid4().hex}.warc.gz"
                         out = store.open_output_stream(path)
-                    out.write(record_head(row, written))
+                    packer = zlib.compressobj(wbits=31)
+                    out.write(packer.compress(record_head(row, written)))
                     records += 1
                 if data.is_valid:
-                    out.write(data.as_buffer())
+                    out.write(packer.compress(data.as_buffer()))
                 if row["last"]:
-                    out.write(b"\r\n\r\n")
+                    out.write(packer.compress(b"\r\n\r\n") + packer.flush())
         if out:
             out.close()
             done.append((path, records))
@@ -85,7 +88,7 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
     return chunks.mapInArrow(write, "path string, records long")
 
 
-def header_lines(stream: io.BufferedReader) -> dict[str, str]:
+def header_lines(stream: gzip.GzipFile) -> dict[str, str]:
     """Header fields up to the blank line, names in lower case."""
     fields = {}
     while (line := stream.readline().strip()):
@@ -94,7 +97,7 @@ def header_lines(stream: io.BufferedReader) -> dict[str, str]:
     return fields
 
 
-def record_chunks(stream: io.BufferedReader, chunk_bytes: int) -> Iterator[tuple]:
+def record_chunks(stream: gzip.GzipFile, chunk_bytes: int) -> Iterator[tuple]:
     """The rows of :data:`CHUNKS` for every record of an open archive."""
     key = lambda value: int(k) if (k := value.strip("<>").removeprefix(RECORD_URN)) else None
     while stream.peek(1):
@@ -128,7 +131,7 @@ def read_archives(files: DataFrame, folder: str, chunk_bytes: int = 1 << 20, wit
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 rows, held = [], 0
-                with io.BufferedReader(store.open_input_file(path), 1 << 16) as stream:
+                with store.open_input_stream(path) as packed, gzip.open(packed) as stream:
                     for row in record_chunks(stream, chunk_bytes):
                         held += len(row[4] or b"") if with_data else 0
                         rows.append(row if with_data else (*row[:4], None, *row[5:]))
@@ -168,4 +171,6 @@ def archive_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
         "record_id", "url", "payload_bytes", "sha1", "record_type", "refers_to", "chunk",
         F.substring("payload", F.col("start") + 1, F.lit(chunk_bytes)).alias("data"),
         (F.col("start") + chunk_bytes >= F.coalesce(F.octet_length("payload"), F.lit(0))).alias("last"))
-    return work.stage(write_archives(chunks, f"{work.path}/warc"))
+    files = work.stage(write_archives(chunks, f"{work.path}/warc"))
+    work.drop(rows)
+    return files
