@@ -112,7 +112,8 @@ def document_toxicity(spark: SparkSession, root: str, lexicon_rows: int = 10_000
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """All pages written to web archives and read back, with size, digest and type."""
     files = archive_pages(table(spark, root, "pages"))
-    chunks = read_archives(files.repartition("path"), checkpoint_root(spark), with_data=False)
+    # A count of partitions keeps small lists of large files from meeting in one task.
+    chunks = read_archives(files.repartition(max(1, files.count()), "path"), checkpoint_root(spark), with_data=False)
     return chunks.where("last").select(F.col("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"),
                                        F.col("digest").alias("payload_digest"), "record_type", "refers_to")
 
