@@ -72,7 +72,7 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
                         out, records = None, 0
                     if not out:
                         path = f"{root}/{uuid.uuid4().hex}.warc.gz"
-                        out = store.open_output_stream(path)
+                        out = store.open_output_stream(path, compression=None)
                     packer = zlib.compressobj(wbits=31)
                     out.write(packer.compress(record_head(row, written)))
                     records += 1
@@ -131,7 +131,7 @@ def read_archives(files: DataFrame, folder: str, chunk_bytes: int = 1 << 20, wit
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 rows, held = [], 0
-                with store.open_input_stream(path) as packed, gzip.open(packed) as stream:
+                with store.open_input_stream(path, compression=None) as packed, gzip.open(packed) as stream:
                     for row in record_chunks(stream, chunk_bytes):
                         held += len(row[4] or b"") if with_data else 0
                         rows.append(row if with_data else (*row[:4], None, *row[5:]))
