@@ -23,9 +23,9 @@ from studyloom.llm.workfolder import WorkFolder
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    labels = table(spark, root, "labels")
-    known = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    model = quality_model(known.select("doc_id", text_statistics(F.col("text")).alias("statistics")), labels)
+    # Only the statistics, not the texts, meet the labels.
+    statistics = docs.select("doc_id", text_statistics(F.col("text")).alias("statistics"))
+    model = quality_model(WorkFolder(spark, "quality").stage(statistics), table(spark, root, "labels"))
     return good_documents(docs, model, GOOD_FROM)
 
 

@@ -69,9 +69,16 @@ def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         keys += [F.transform(F.sequence(F.lit(first), F.lit(last - 1)),
                              lambda bit: F.col("fingerprint").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit)))
                  for first, last in SEGMENTS]
-    index = fingerprints.select("fingerprint", F.explode(F.concat(*keys)).alias("key"))
-    rows = (index.groupBy("key").agg(F.collect_list("fingerprint").alias("met")).where(F.size("met") > 1)
-            .select(F.array_min("met").alias("a"), F.explode("met").alias("b")))
+    # An index row keeps only the number of the changed bit, from 1, or 0 for none.
+    index = fingerprints.select(F.posexplode(F.concat(*keys)).alias("bit", "key"))
+    original = lambda bit: F.when(bit == 0, F.col("key")).otherwise(
+        F.col("key").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int") - 1)))
+    rows = (index.groupBy("key").agg(F.collect_list(F.col("bit").cast("byte")).alias("bits")).where(F.size("bits") > 1)
+            .select("key", "bits", F.transform("bits", original).alias("met")))
+    # Two fingerprints next to the same value may be two bits apart; for a limit of one
+    # bit only those next to a fingerprint itself are linked, with it.
+    rows = (rows.select(F.array_min("met").alias("a"), F.explode("met").alias("b")) if max_bits == 2 else
+            rows.where(F.array_contains("bits", F.lit(0).cast("byte"))).select(F.col("key").alias("a"), F.explode("met").alias("b")))
     return rows.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
 
 
