@@ -24,6 +24,7 @@ from studyloom.sources.catalog import (CATALOG_TABLES, Catalog, append_new_ids,
 
 BATCH_TABLES = ("projects", "keywords", "person_role", "licenses", "manifest", "files")
 _KEYS = {"manifest": "file_id"}
+_STAGED = "_staged"
 _DONE = "_appended"
 
 HARVEST_COLUMNS = ("project_url", "id", "repository_id", "title", "description", "language", "doi",
@@ -61,9 +62,13 @@ def _append_batch(spark: SparkSession, catalog_root: str, out_root: str, stage:
 
 
 def finish_staged_batches(spark: SparkSession, catalog_root: str, out_root: str) -> int:
-    """Append any staged batch not marked done; returns how many were."""
+    """Append any completely staged batch not marked done; returns how many were.
+
+    A batch that stopped while it was staged is left out: nothing of it was appended,
+    and its studies are planned again as new ones."""
     pending = [d for d in _list_dirs(spark, f"{out_root.rstrip('/')}/_batches")
-               if not path_exists(spark, f"{d}/{_DONE}")]
+               if path_exists(spark, f"{d}/{_STAGED}/_SUCCESS")
+               and not path_exists(spark, f"{d}/{_DONE}")]
     for stage in pending:
         _append_batch(spark, catalog_root, out_root, stage)
     return len(pending)
@@ -105,6 +110,7 @@ def harvest(spark: SparkSession, inputs_root: str, catalog_root: str, out_root:
                          _manifest(spark, catalog_root, out_root), responses, run_ts, settings)
     for name in BATCH_TABLES:
         batch.table(name).write.mode("errorifexists").parquet(f"{stage}/{name}")
+    spark.range(1).write.mode("errorifexists").parquet(f"{stage}/{_STAGED}")
     _append_batch(spark, catalog_root, out_root, stage)
     summary = I.batch_summary(spark.read.parquet(f"{stage}/_planned_candidates"),
                               spark.read.parquet(f"{stage}/_planned_new_studies"),

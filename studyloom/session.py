@@ -77,9 +77,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def join_path(*parts: str) -> str:
-    return "/".join(p.rstrip("/") for p in parts[:-1]) + "/" + parts[-1] if len(parts) > 1 else parts[0]
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on whatever file system it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 __all__ = ["build_session", "apply_runtime_conf", "checkpoint_root", "work_dir",
-           "path_exists", "join_path", "RECOMMENDED_CONF"]
+           "path_exists", "is_folder", "RECOMMENDED_CONF"]

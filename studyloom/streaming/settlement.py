@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studyloom.operators import downloads as D
+from studyloom.session import is_folder
 from studyloom.sources.catalog import ALL_SCHEMAS
 
 _ATTEMPT = ("attempt_no", "attempted_at", "http_status", "error")
@@ -24,16 +25,15 @@ SETTLED_COLUMNS = ("file_id", "project_id", "file_name", "file_type", "dest_path
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger=None):
-    """Stream the Parquet files of table ``name``: the folder '<folder>/<name>'
-    when it exists, else the files named '<name>.parquet' directly in
-    ``folder``."""
-    from studyloom.session import path_exists
+    """Stream the Parquet files of table ``name``: those in the folder
+    '<name>.parquet' or '<name>' when there is one, else the files named
+    '<name>.parquet' directly in ``folder``."""
     reader = spark.readStream.schema(ALL_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    table_dir = f"{folder.rstrip('/')}/{name}"
-    if path_exists(spark, table_dir):
-        return reader.parquet(table_dir)
+    for table_dir in (f"{folder.rstrip('/')}/{name}.parquet", f"{folder.rstrip('/')}/{name}"):
+        if is_folder(spark, table_dir):
+            return reader.parquet(table_dir)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
