@@ -70,12 +70,13 @@ def remainder(id_col: str, parts: int) -> Column:
     return F.crc32(F.encode(F.col(id_col).cast("string"), "UTF-8")) % parts
 
 
-QUALITY_HELD_OUT = F.coalesce(remainder("doc_id", 5) == 0, F.lit(False))
+def quality_held_out() -> Column:
+    return F.coalesce(remainder("doc_id", 5) == 0, F.lit(False))
 
 
 def quality_model(statistics: DataFrame, labels: DataFrame) -> RuleEnsemble:
     """Rules learned from the labels that are not held out; ``statistics`` has doc_id."""
-    known = labels_by_id(labels, "doc_id", "quality", QUALITY_HELD_OUT)
+    known = labels_by_id(labels, "doc_id", "quality", quality_held_out())
     return fit_rules(statistics.join(known, F.col("doc_id") == F.col("id")))
 
 
@@ -85,11 +86,12 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     rows = work.stage(table(spark, root, "documents").select("doc_id", text_statistics(F.col("text")).alias("statistics")))
     model = quality_model(rows, table(spark, root, "labels"))
     score = model.score("statistics")
-    return rows.select("doc_id", QUALITY_HELD_OUT.alias("held_out"), score.alias("score"),
+    return rows.select("doc_id", quality_held_out().alias("held_out"), score.alias("score"),
                        (score >= GOOD_FROM).cast("int").alias("predicted"))
 
 
-TOXICITY_HELD_OUT = F.coalesce(remainder("doc_id", 3) == 1, F.lit(False))
+def toxicity_held_out() -> Column:
+    return F.coalesce(remainder("doc_id", 3) == 1, F.lit(False))
 
 
 def document_toxicity(spark: SparkSession, root: str, lexicon_rows: int = 10_000) -> DataFrame:
@@ -99,14 +101,14 @@ def document_toxicity(spark: SparkSession, root: str, lexicon_rows: int = 10_000
     most, chosen by a hash of their id; the clause weights from all that may be used."""
     work = WorkFolder(spark, "toxicity")
     docs = table(spark, root, "documents")
-    known = work.stage(labels_by_id(table(spark, root, "labels"), "doc_id", "toxic", TOXICITY_HELD_OUT))
+    known = work.stage(labels_by_id(table(spark, root, "labels"), "doc_id", "toxic", toxicity_held_out()))
     parts = 1_000_000
     sample = known.where(F.pmod(F.xxhash64("id"), F.lit(parts)) < parts * lexicon_rows // max(known.count(), lexicon_rows))
     texts = work.stage(docs.join(sample, F.col("doc_id") == F.col("id")).select("text", "label"))
     counts = work.stage(with_clause_counts(docs, learned_stems(texts, "text", "label")))
     score = toxicity_score(clause_weights(counts.join(known, "id")))
     return counts.withColumnRenamed("id", "doc_id").select(
-        "doc_id", TOXICITY_HELD_OUT.alias("held_out"), score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted"))
+        "doc_id", toxicity_held_out().alias("held_out"), score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
