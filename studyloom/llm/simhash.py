@@ -14,13 +14,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.llm.components import connected_components
 from studyloom.llm.workfolder import WorkFolder
 
 SEGMENTS = ((0, 32), (32, 64))
+# Index rows that one task groups in memory; beyond the largest number of tasks it spills.
+INDEX_ROWS_PER_TASK = 500_000
+MAX_INDEX_TASKS = 20_000
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
@@ -56,6 +59,14 @@ def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words
     return rows.mapInArrow(compute, "id long, fingerprint long")
 
 
+def ball(value: Column, max_bits: int) -> Column:
+    """An array of ``value`` and, for a limit above 0, the 64 values one bit away."""
+    flipped = [F.transform(F.sequence(F.lit(first), F.lit(last - 1)),
+                           lambda bit: value.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit)))
+               for first, last in SEGMENTS if max_bits]
+    return F.concat(F.array(value), *flipped)
+
+
 def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``max_bits`` (0 to 2).
 
@@ -64,21 +75,22 @@ def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     and links its fingerprints to the smallest, each with its full distance checked."""
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
-    keys = [F.array(F.col("fingerprint"))]
-    if max_bits:
-        keys += [F.transform(F.sequence(F.lit(first), F.lit(last - 1)),
-                             lambda bit: F.col("fingerprint").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit)))
-                 for first, last in SEGMENTS]
-    # An index row keeps only the number of the changed bit, from 1, or 0 for none.
-    index = fingerprints.select(F.posexplode(F.concat(*keys)).alias("bit", "key"))
-    original = lambda bit: F.when(bit == 0, F.col("key")).otherwise(
-        F.col("key").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int") - 1)))
-    rows = (index.groupBy("key").agg(F.collect_list(F.col("bit").cast("byte")).alias("bits")).where(F.size("bits") > 1)
-            .select("key", "bits", F.transform("bits", original).alias("met")))
+    n_rows = fingerprints.count() * (65 if max_bits else 1)
+    tasks = min(MAX_INDEX_TASKS, n_rows // INDEX_ROWS_PER_TASK + 1)
+    # The table is small but its index is 65 times as long, so it is spread out first.
+    # Nearly all keys are met once: rows are shuffled as they are, since combining them
+    # before would only take memory.
+    index = (fingerprints.repartition(tasks // 8 + 1, "fingerprint")
+             .select(F.posexplode(ball(F.col("fingerprint"), max_bits)).alias("bit", "key")).repartition(tasks, "key"))
+    changed = F.when(F.col("bit") > 0, F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit") - 1)).otherwise(F.lit(0).cast("long"))
+    rows = index.groupBy("key").agg(F.bit_or(changed).alias("bits"), (F.min("bit") == 0).alias("itself"))
+    rows = rows.where(F.bit_count("bits") + F.col("itself").cast("int") > 1)
+    came_from = lambda value, i: F.when(i == 0, F.col("itself")).otherwise(F.getbit(F.col("bits"), i - 1) == 1)
+    rows = rows.select("key", "itself", F.filter(ball(F.col("key"), max_bits), came_from).alias("met"))
     # Two fingerprints next to the same value may be two bits apart; for a limit of one
     # bit only those next to a fingerprint itself are linked, with it.
     rows = (rows.select(F.array_min("met").alias("a"), F.explode("met").alias("b")) if max_bits == 2 else
-            rows.where(F.array_contains("bits", F.lit(0).cast("byte"))).select(F.col("key").alias("a"), F.explode("met").alias("b")))
+            rows.where("itself").select(F.col("key").alias("a"), F.explode("met").alias("b")))
     return rows.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
 
 
