@@ -105,7 +105,8 @@ def listing_pages(responses: DataFrame, sources=("search", "crawl", "dataverse")
         F.col("_c.fetched_at").alias("fetched_at"), usable.alias("usable"),
         F.when(usable & J.is_array(rows_of), F.try_variant_get(rows_of, "$", "array<variant>"))
         .alias("rows"),
-        F.when(usable, J.as_long(total_of)).alias("reported_total"))
+        F.when(usable, J.as_long(total_of)).alias("reported_total"),
+        J.field(F.col("_v"), "result").isNotNull().alias("has_result"))
 
 
 def _keyed_rows(pages: DataFrame) -> DataFrame:
@@ -207,6 +208,9 @@ def kept_rows(responses: DataFrame, source: str, require_ok=()) -> DataFrame:
     """Rows of the kept pages of one source, with position and study key."""
     pages = listing_pages(responses, (source,), require_ok)
     kept = page_cutoff(responses, pages, (source,)).select("source", "request_key", "page_no")
+    if source == "crawl":
+        # Rows at the root of a crawl page count for the cutoff but name no study.
+        pages = pages.filter("has_result")
     return _keyed_rows(pages.join(kept, ["source", "request_key", "page_no"], "left_semi"))
 
 

@@ -4,6 +4,8 @@ catalog; each job returns the DataFrame it computes."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,8 +132,10 @@ def settle_downloads(spark: SparkSession, root: str, out_root: str) -> DataFrame
     manifest = _table(spark, root, "manifest")
     settled = D.settle_pending(manifest, _table(spark, root, "attempts"),
                                _table(spark, root, "stored_paths"))
-    settled.write.mode("errorifexists").parquet(f"{out_root}/settlement")
-    result = spark.read.parquet(f"{out_root}/settlement")
+    # Each run keeps its own settlement, so the job can run again as attempts arrive.
+    settlement = f"{out_root}/settlements/{uuid.uuid4().hex}"
+    settled.write.mode("errorifexists").parquet(settlement)
+    result = spark.read.parquet(settlement)
     existing = _table(spark, root, "files").unionByName(read_table(spark, out_root, "files"))
     rows = result.filter(F.col("status").isNotNull()).select(
         F.col("file_id").alias("id"), "project_id", "file_name", "file_type", "status")
