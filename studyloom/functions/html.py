@@ -7,6 +7,8 @@ opening tag to '</a>', the next '<a', or the end of the page.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,14 +16,18 @@ from studyloom.functions.text import col_of, strip
 
 _HIDDEN = (r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)"
            r"|<style\b.*?(?:</style\s*>|$)")
-_ANCHOR = r"(?is)<a\b[^>]*>.*?(?:</a\s*>|(?=<a\b)|$)"
-_OPEN_TAG = r"(?is)^<a\b[^>]*>"
-_TAG = r"<[^>]*>"
+# The rest of a tag after its name; quoted attribute values may hold '>'.
+_TO_END = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+_ANCHOR = r"(?is)<a\b" + _TO_END + r".*?(?:</a\s*>|(?=<a\b)|$)"
+_OPEN_TAG = r"(?is)^<a\b" + _TO_END
+_TAG = "<(?=[A-Za-z/!?])" + _TO_END
+_ATTRIBUTE = r"""[^\s/>="'][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 
-# Character references decoded in text and attribute values; '&amp;' goes last
-# so that '&amp;lt;' stays '&lt;'.
-_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&#x27;", "'"),
-             ("&apos;", "'"), ("&nbsp;", " "), ("&amp;", "&")]
+# Characters by the name of their reference, and by number where browsers read a
+# number from 128 to 159 as Windows-1252.
+_CHARACTERS = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'"} | {
+    f"#{i}": char for i in range(128, 160) if (char := bytes([i]).decode("cp1252", "ignore"))}
+_REFERENCE_OR_TEXT = "&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);|&|[^&]+"
 
 
 def visible_html(body: Column | str) -> Column:
@@ -44,18 +50,29 @@ def inner_html(anchor: Column) -> Column:
 
 
 def decode_entities(c: Column) -> Column:
-    for ref, char in _ENTITIES:
-        c = F.replace(c, F.lit(ref), F.lit(char))
-    return c
+    """``c`` with character references, named or by number, read once."""
+    known = F.str_to_map(F.lit(";".join(f"{k}={v}" for k, v in _CHARACTERS.items())), F.lit(";"), F.lit("="))
+
+    def decoded(piece: Column) -> Column:
+        digits = F.regexp_extract(piece, "^&#[xX]?([0-9A-Fa-f]{1,8});", 1)
+        code = F.when(piece.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(F.conv(digits, 10, 10)).try_cast("int")
+        valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        char = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("�")
+        return (F.when(piece.startswith("&#") & piece.endswith(";"),
+                       F.coalesce(F.try_element_at(known, F.concat(F.lit("#"), code.cast("string"))), char))
+                .when(piece.startswith("&"), F.coalesce(F.try_element_at(known, F.translate(piece, "&;", "")), piece))
+                .otherwise(piece))
+
+    return F.array_join(F.transform(F.regexp_extract_all(c, F.lit(_REFERENCE_OR_TEXT), 0), decoded), "")
 
 
 def attribute(tag: Column, name: str) -> Column:
-    """Value of attribute ``name`` in an opening tag; NULL when it is absent."""
-    present = tag.rlike(r"(?is)\s" + name + r"(\s*=|[\s/>])")
-    quoted = (r"(?is)\s" + name + r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
-    value = F.concat(F.regexp_extract(tag, quoted, 1), F.regexp_extract(tag, quoted, 2),
-                     F.regexp_extract(tag, quoted, 3))
-    return F.when(present, decode_entities(value))
+    """Value of attribute ``name`` in an opening tag, the last one if it is repeated;
+    NULL when it is absent."""
+    pairs = F.regexp_extract_all(F.regexp_replace(tag, r"^<[^\s/>]*", ""), F.lit(_ATTRIBUTE), 0)
+    named = F.filter(pairs, lambda pair: pair.rlike(rf"(?i)^{name}(?:\s*=|$)"))
+    raw = F.regexp_extract(F.try_element_at(named, F.lit(-1)), r"(?s)^[^=]*=\s*(.*)$", 1)
+    return decode_entities(F.regexp_replace(raw, r"""(?s)^(["'])(.*)\1$""", "$2"))
 
 
 def element_text(fragment: Column) -> Column:
@@ -67,14 +84,14 @@ def element_text(fragment: Column) -> Column:
 
 def first_element_text(html: Column, tag: str) -> Column:
     """Text of the first ``tag`` element; NULL when there is none."""
-    pattern = r"(?is)<" + tag + r"\b[^>]*>(.*?)(?:</" + tag + r"\s*>|$)"
+    pattern = r"(?is)<" + tag + r"\b" + _TO_END + "(.*?)(?:</" + tag + r"\s*>|$)"
     found = html.rlike(r"(?is)<" + tag + r"\b")
     return F.when(found, element_text(F.regexp_extract(html, pattern, 1)))
 
 
 def meta_content(html: Column, name: str) -> Column:
     """content of the first <meta name=...> with that name; NULL when absent."""
-    tags = F.regexp_extract_all(html, F.lit(r"(?is)<meta\b[^>]*>"), 0)
+    tags = F.regexp_extract_all(html, F.lit(r"(?is)<meta\b" + _TO_END), 0)
     named = F.filter(tags, lambda t: F.lower(F.coalesce(attribute(t, "name"), F.lit(""))) == name)
     return attribute(F.get(named, 0), "content")
 
