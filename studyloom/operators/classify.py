@@ -151,6 +151,22 @@ def project_type(projects: DataFrame, files: DataFrame, qda=QDA_EXTENSIONS,
             .select("id", type_of_tier(F.col("tier")).alias("type")))
 
 
+def type_by_extension_mix(projects: DataFrame, files: DataFrame,
+                          aliases: dict[str, str] | None = None, qda=QDA_EXTENSIONS,
+                          qd=QD_EXTENSIONS) -> DataFrame:
+    """Projects per combination of tiers among their downloaded files:
+    (has_qda, has_qd, has_other, type, n_projects)."""
+    tiers = {"has_qda": 3, "has_qd": 2, "has_other": 1}
+    tier = _tier(F.col("file_type"), qda, qd)
+    mixes = (normalize_status(files, aliases).filter(F.col("status") == SUCCEEDED)
+             .groupBy("project_id").agg(*[F.max(tier == n).alias(name) for name, n in tiers.items()]))
+    return (projects.select("id").join(mixes, F.col("id") == F.col("project_id"), "left")
+            .groupBy(*[F.coalesce(name, F.lit(False)).alias(name) for name in tiers])
+            .agg(F.count(F.lit(1)).alias("n_projects"))
+            .select(*tiers, type_of_tier(F.when(F.col("has_qda"), 3).when(F.col("has_qd"), 2)
+                                         .when(F.col("has_other"), 1)).alias("type"), "n_projects"))
+
+
 # ---------------------------------------------------------------------------
 # Keyword text
 

@@ -114,14 +114,47 @@ def dataset_file_plan(file_rows: DataFrame, base_url: str, repository_folder: st
 def no_file_placeholders(projects: DataFrame, files: DataFrame, scraping_repository_ids=(2,)) -> DataFrame:
     """A 'no_files' row for every projects row without any file row."""
     has_files = files.select(F.col("project_id").alias("_pid")).distinct()
-    bare = projects.join(has_files, projects["id"] == has_files["_pid"], "left_anti")
-    status = F.when((F.col("download_method") == "SCRAPING")
+    return placeholders(projects.join(has_files, projects["id"] == has_files["_pid"], "left_anti"),
+                        scraping_repository_ids)
+
+
+def placeholders(bare: DataFrame, scraping_repository_ids=(2,)) -> DataFrame:
+    """A 'no_files' row for each of the given projects."""
+    status =F.when((F.col("download_method") == "SCRAPING")
                     | F.col("repository_id").isin(*scraping_repository_ids),
                     F.lit(STATUS_NO_DOWNLOAD_LINK)).otherwise(F.lit(STATUS_LOGIN_REQUIRED))
     return bare.select(F.col("id").alias("project_id"), F.lit("no_files").alias("file_name"),
                        F.lit("").alias("file_type"), status.alias("status"))
 
 
+def manifest_outcomes(files: DataFrame, manifest: DataFrame, attempts: DataFrame,
+                      stored_paths: DataFrame) -> DataFrame:
+    """A files row for every manifest row whose file is not in ``files`` yet: with the
+    manifest's own status, else the settled one, else NULL (still pending)."""
+    columns = ["file_id", "project_id", "file_name", "file_type", "status"]
+    known = manifest.filter(F.col("status").isNotNull()).select(*columns)
+    outcomes = known.unionByName(settle_pending(manifest, attempts, stored_paths).select(*columns))
+    return (outcomes.join(files.select(F.col("id").alias("file_id")), "file_id", "left_anti")
+            .withColumnRenamed("file_id", "id"))
+
+
+def missing_placeholders(projects: DataFrame, files: DataFrame, pending: DataFrame,
+                         documented_query: str = "interview,qualitative,qdpx") -> DataFrame:
+    """'no_files' rows for projects without a row in ``pending`` that ended up without
+    files: no files row at all, or, for projects of ``documented_query``, only
+    documentation files that failed."""
+    failed_document = (F.col("file_name").rlike(r"^documentation_[0-9]+\.pdf\z")
+                       & ~F.col("status").isin(STATUS_SUCCEEDED, "SUCCESS"))
+    held = files.groupBy(F.col("project_id").alias("_pid")).agg(
+        F.bool_and(F.coalesce(failed_document, F.lit(False))).alias("_failed"))
+    waiting = pending.select(F.col("project_id").alias("_pid"))
+    bare = (projects.join(waiting, projects["id"] == waiting["_pid"], "left_anti")
+            .join(held, projects["id"] == held["_pid"], "left")
+            .filter(F.col("_failed").isNull()
+                    | (F.col("_failed") & (F.col("query_string") == documented_query))))
+    return placeholders(bare)
+
+
 def _first_project_per_id(projects: DataFrame) -> DataFrame:
     return (projects.groupBy("id").agg(F.min(F.struct(
         "project_url", "download_repository_folder", "download_project_folder")).alias("_p"))

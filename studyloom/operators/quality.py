@@ -60,8 +60,10 @@ def constraint_violations(catalog: Catalog) -> DataFrame:
 
 def orphan_rows(catalog: Catalog) -> DataFrame:
     """(table_name, id, parent_id) for every child row whose parent is missing."""
-    repo_ids = catalog.repositories.select(F.col("id").alias("_parent")).distinct()
-    project_ids = catalog.projects.select(F.col("id").alias("_parent")).distinct()
+    # Plain tables on both sides: adaptive execution splits the rows of a very large
+    # project only where no aggregate sits between the shuffle and the join.
+    repo_ids = catalog.repositories.select(F.col("id").alias("_parent"))
+    project_ids = catalog.projects.select(F.col("id").alias("_parent"))
     parts = [("projects", "repository_id", repo_ids)] + [
         (t, "project_id", project_ids) for t in ("files", "keywords", "person_role", "licenses")]
     out = None
@@ -77,13 +79,12 @@ def orphan_rows(catalog: Catalog) -> DataFrame:
 def duplicate_file_ids(files: DataFrame) -> DataFrame:
     """Ids of file rows that repeat a lower-id row's (project_id, file_name).
 
-    The lowest id per key is a partial aggregate joined back, not a window: a
-    window would hold a heavily repeated key's rows in one task, while the
-    aggregate reduces it on the map side and adaptive execution can split a
-    skewed join partition."""
-    first = files.groupBy("project_id", "file_name").agg(F.min("id").alias("_first"))
-    return (files.join(first, ["project_id", "file_name"])
-            .filter(F.col("id") > F.col("_first")).select("id"))
+    The lowest id per key is a partial aggregate, and rows that are not a lowest
+    one are found by their id too, so that a heavily repeated key never meets in
+    one task, as it would in a window."""
+    key = ["project_id", "file_name"]
+    first = files.groupBy(*key).agg(F.min("id").alias("id"))
+    return files.dropna(subset=["id", *key]).join(first, ["id", *key], "left_anti").select("id")
 
 
 def dedup_files(files: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from studyloom.operators import ingest as I
 from studyloom.operators import metadata as M
 from studyloom.operators import pages as P
+from studyloom.plans.curation_jobs import settle_catalog
 from studyloom.session import apply_runtime_conf, path_exists, work_dir
 from studyloom.sources.catalog import (CATALOG_TABLES, Catalog, append_new_ids, open_catalog,
                                        read_table, seed_repositories)
@@ -112,7 +113,9 @@ def harvest(spark: SparkSession, inputs_root: str, catalog_root: str, out_root:
         batch.table(name).write.mode("errorifexists").parquet(f"{stage}/{name}")
     spark.range(1).write.mode("errorifexists").parquet(f"{stage}/{_STAGED}")
     _append_batch(spark, catalog_root, out_root, stage)
-    summary = I.batch_summary(spark.read.parquet(f"{stage}/_planned_candidates"),
+    # Downloads that earlier harvests planned may have an outcome by now.
+    settle_catalog(spark, inputs_root, catalog_root, out_root)
+    summary =I.batch_summary(spark.read.parquet(f"{stage}/_planned_candidates"),
                               spark.read.parquet(f"{stage}/_planned_new_studies"),
                               spark.read.parquet(f"{stage}/_planned_files"), profiles)
     summary.write.mode("errorifexists").parquet(f"{stage}/_summary")

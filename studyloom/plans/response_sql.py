@@ -88,6 +88,34 @@ SELECT id AS project_id, 'no_files' AS file_name, '' AS file_type,
 FROM projects WHERE id NOT IN (SELECT project_id FROM files)
 """
 
+SETTLED_FILES_SQL = f"""
+WITH {_LATEST}, outcomes AS (
+  SELECT m.file_id AS id, m.project_id, m.file_name, m.file_type,
+         coalesce(m.status, CASE WHEN EXISTS (SELECT 1 FROM stored_paths s WHERE s.dest_path = m.dest_path)
+                                 THEN 'SUCCEEDED' ELSE l.status END) AS status
+  FROM manifest m LEFT JOIN latest l ON m.file_url = l.file_url AND m.dest_path = l.dest_path
+  WHERE NOT EXISTS (SELECT 1 FROM files f WHERE f.id = m.file_id)
+), settled AS (
+  SELECT id, project_id, file_name, file_type, status FROM files
+  UNION ALL SELECT * FROM outcomes WHERE status IS NOT NULL
+), held AS (
+  SELECT project_id, bool_and(coalesce(regexp_full_match(file_name, 'documentation_[0-9]+\\.pdf')
+                                       AND status NOT IN ('SUCCEEDED', 'SUCCESS'), false)) AS failed
+  FROM settled GROUP BY project_id
+), bare AS (
+  SELECT p.id AS project_id, CASE WHEN download_method = 'SCRAPING' OR repository_id = 2
+         THEN 'FAILED_NO_DOWNLOAD_LINK' ELSE 'FAILED_LOGIN_REQUIRED' END AS status
+  FROM projects p LEFT JOIN held h ON h.project_id = p.id
+  WHERE NOT EXISTS (SELECT 1 FROM outcomes o WHERE o.project_id = p.id AND o.status IS NULL)
+    AND (h.failed IS NULL OR (h.failed AND p.query_string = 'interview,qualitative,qdpx'))
+)
+SELECT * FROM settled
+UNION ALL
+SELECT (SELECT max(id) FROM (SELECT id FROM files UNION ALL SELECT file_id FROM manifest))
+       + row_number() OVER (ORDER BY project_id, status), project_id, 'no_files', '', status
+FROM bare
+"""
+
 USABLE_RESPONSES_SQL = """
 SELECT * FROM responses
 WHERE CASE

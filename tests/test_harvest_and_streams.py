@@ -42,7 +42,7 @@ def test_second_harvest_adds_nothing(spark, small):
     # Every new project has at least one file row or a pending manifest row.
     files = read_table(spark, out, "files").select("project_id")
     manifest = read_table(spark, out, "manifest").select("project_id")
-    covered = files.unionByName(manifest).distinct().count()
+    covered = files.unionByName(manifest).filter(F.col("project_id").isin(new_ids)).distinct().count()
     assert covered == len(new_ids)
 
 

@@ -9,6 +9,8 @@ import pytest
 
 from studyloom.plans import catalog_jobs as C
 from studyloom.plans import catalog_sql as CS
+from studyloom.plans import curation_jobs as K
+from studyloom.plans import curation_sql as KS
 from studyloom.plans import response_jobs as R
 from studyloom.plans import response_sql as RS
 
@@ -63,6 +65,11 @@ CASES = {
     "retry_outcome_summary": (R.run_retry_outcome_summary, RS.RETRY_OUTCOME_SUMMARY_SQL),
     "repository_file_outcomes": (C.run_repository_file_outcomes,
                                  CS.REPOSITORY_FILE_OUTCOMES_SQL),
+    "role_repair": (K.run_role_repair, KS.ROLE_REPAIR_SQL),
+    "type_by_extension_mix": (K.run_type_by_extension_mix, KS.TYPE_BY_EXTENSION_MIX_SQL),
+    "qualitative_materials": (K.run_qualitative_materials, KS.QUALITATIVE_MATERIALS_SQL),
+    "repair_catalog": (K.run_repair_catalog, KS.REPAIR_CATALOG_SQL),
+    "settled_files": (K.run_settled_files, RS.SETTLED_FILES_SQL),
 }
 
 
