@@ -222,3 +222,17 @@ def test_embeddings_equal_brute_force(spark):
     assert all(found[i]["n_links"] <= near[i].sum() - 1 for i in range(len(rows)))
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, _, _ in bad)
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_embeddings_link_dense_groups(spark):
+    # Each vector has more near neighbours in its own group than a list holds.
+    rng = np.random.default_rng(5)
+    centres = np.zeros((2, 16))
+    centres[0, 0], centres[1, :2] = 1, (0.95, 0.3122)
+    vectors = np.repeat(centres, 70, axis=0) + 0.02 * rng.standard_normal((140, 16))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    assert near[:70, :70].all() and near[70:, 70:].all() and near[:70, 70:].any()
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r["id"]: (r["n_links"], r["component"]) for r in near_duplicate_vectors(table).collect()}
+    assert found == {i: (near[i].sum() - 1, 0) for i in range(140)}
