@@ -173,10 +173,12 @@ def sampled_links(points: DataFrame, sizes: DataFrame, threshold: float, queries
 
 
 def recall(links: DataFrame) -> float:
-    """Share of the links of sampled vectors that lie within one component."""
+    """Share of its links that a sampled vector has within its component, on average;
+    the lower one of large components and the rest."""
     inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("links")).otherwise(0)) / F.sum("links")
-    share = links.agg(inside).first()[0]
-    return 1.0 if share is None else share
+    share = links.groupBy("large", "id").agg(inside.alias("share")).groupBy("large").agg(F.avg("share").alias("share"))
+    lowest = share.agg(F.min("share")).first()[0]
+    return 1.0 if lowest is None else lowest
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -186,7 +188,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
 
     Vectors with equal labels and a cosine of at least ``threshold`` are linked. The
     search for links between groups is repeated until it joins no more of them and
-    sampled vectors, compared with all, have ``least_recall`` of their links;
+    sampled vectors, compared with all, have ``least_recall`` of their links on average;
     ``report`` receives that recall. Links that only the sample shows join groups too, so
     every search but the last leaves fewer groups. component is the smallest id reachable
     by links. Null labels and unusable vectors have no links; rows with a null id none

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from studyloom.llm import archives, simhash
 from studyloom.llm.decontamination import contaminated_documents, without_contaminated
-from studyloom.llm.embeddings import near_duplicate_vectors
+from studyloom.llm.embeddings import near_duplicate_vectors, recall
 from studyloom.llm.packing import cut, load_encoder, pack_documents, plan_sequences
 from studyloom.llm.quality import fit_rules, good_documents, text_statistics
 from studyloom.llm.repeats import repeated_passages
@@ -236,3 +236,8 @@ def test_embeddings_link_dense_groups(spark):
     table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
     found = {r["id"]: (r["n_links"], r["component"]) for r in near_duplicate_vectors(table).collect()}
     assert found == {i: (near[i].sum() - 1, 0) for i in range(140)}
+
+
+def test_recall_counts_vectors_not_links(spark):
+    rows = [(True, 1, 1, 1, 5000), (False, 2, 2, 2, 1), (False, 3, 3, 4, 1)]
+    assert recall(spark.createDataFrame(rows, "large boolean, id long, a long, b long, links long")) == 0.5
