@@ -2,8 +2,9 @@
 
 Only suffixes that start at minimisers are kept: of every window of neighbouring seeds
 (runs of words), the one with the smallest hash. Documents that share a long passage
-share its minimisers. Suffixes whose seed occurs in several documents are sorted, near
-ones in that order compared, and each match extended to the left and right.
+share its minimisers. Around suffixes whose seed occurs in several documents, every run
+of words as long as the shortest passage is hashed, and runs held by several documents
+are put together. No order of suffixes decides what is compared, so none is missed.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +21,6 @@ from studyloom.llm.decontamination import WORDS, WordHashes
 from studyloom.llm.workfolder import WorkFolder
 
 BASE = 0x9E3779B97F4A7C15
-# How far apart in the sorted order suffixes are compared.
-NEIGHBOURS = 8
 
 
 @lru_cache(maxsize=1)
@@ -72,57 +70,30 @@ def sampled_suffixes(docs: DataFrame, size: int, window: int) -> DataFrame:
     return docs.mapInArrow(sample, "doc long, seed long, place int")
 
 
-def with_context(docs: DataFrame, size: int, reach: int) -> DataFrame:
-    """(seed, after, before, doc, place) for the wanted ``places`` of each document: the
-    hashed words after the seed and, nearest first, those before it."""
+def runs_around(docs: DataFrame, size: int, length: int) -> DataFrame:
+    """(run, doc, first): the hash and first word of every run of ``length`` words that
+    holds the seed at one of the wanted ``places`` of its document."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                rows = []
-                part = batch.slice(first, 200)
+            for start in range(0, batch.num_rows, 200):
+                found = []
+                part = batch.slice(start, 200)
                 for doc, text, places in zip(part.column(0).to_pylist(), part.column(1), part.column(2), strict=True):
-                    words = word_hashes(text.as_py(), known)
-                    seeds = seed_hashes(words, size).view(np.int64)
-                    # 0 stands for no word; four bytes tell words apart well enough
-                    # for the few that a match is extended by.
-                    short = np.pad((words >> np.uint64(32)).astype(">u4") | 1, reach)
-                    for place in places.as_py():
-                        after = short[place + reach + size:place + 2 * reach + size]
-                        rows.append((int(seeds[place]), after.tobytes(), short[place:place + reach][::-1].tobytes(), doc, place))
-                kinds = (pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int32())
-                columns = zip(*rows, strict=True) if rows else [[]] * 5
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["seed", "after", "before", "doc", "place"])
-
-    return docs.mapInArrow(read, "seed long, after binary, before binary, doc long, place int")
-
-
-def agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each row, how many leading words are the same and not missing."""
-    return np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(axis=1)
-
-
-def neighbour_matches(suffixes: DataFrame, size: int, reach: int) -> DataFrame:
-    """(doc, first, last, other) for suffixes of a sorted table that share at least
-    ``size + reach`` words with a near suffix of another document."""
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
-        for frame in frames:
-            # The end of one batch is compared with the start of the next.
-            frame = frame if kept is None else pd.concat([kept, frame], ignore_index=True)
-            kept = frame.tail(NEIGHBOURS)
-            words = {side: np.frombuffer(b"".join(frame[side]), ">u4").reshape(len(frame), reach) for side in ("after", "before")}
-            seed, doc, place = (frame[c].to_numpy() for c in ("seed", "doc", "place"))
-            for step in range(1, min(NEIGHBOURS, len(frame) - 1) + 1):
-                i = np.flatnonzero((seed[step:] == seed[:-step]) & (doc[step:] != doc[:-step]))
-                right = agreeing(words["after"][i], words["after"][i + step])
-                left = agreeing(words["before"][i], words["before"][i + step])
-                long = left + size + right >= size + reach
-                i, left, right = i[long], left[long], right[long]
-                for own, other in ((i, i + step), (i + step, i)):
-                    yield pd.DataFrame({"doc": doc[own], "first": place[own] - left, "last": place[own] + size + right, "other": doc[other]})
-
-    return suffixes.mapInPandas(compare, "doc long, first int, last int, other long")
+                    runs = seed_hashes(word_hashes(text.as_py(), known), length)
+                    firsts = np.asarray(places.as_py())[:, None] - np.arange(length - size + 1)
+                    held = np.zeros(len(runs), bool)
+                    held[firsts[(firsts >= 0) & (firsts < len(runs))]] = True
+                    firsts = np.flatnonzero(held)
+                    found.append((runs[firsts].view(np.int64), np.full(len(firsts), doc), firsts.astype(np.int32)))
+                yield pa.record_batch([np.concatenate(column) for column in zip(*found, strict=True)], ["run", "doc", "first"])
+
+    return docs.mapInArrow(read, "run long, doc long, first int")
+
+
+def in_several(rows: DataFrame, key: str) -> DataFrame:
+    """(key, least, most) for keys that more than one document holds."""
+    return rows.groupBy(key).agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least <> most")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,28 +101,27 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     that is covered by passages of at least ``min_words`` words of other documents, and
     one of these.
 
-    Case and punctuation don't count. Every repeat of ``min_words * 3 / 2`` words is
-    found; a shorter one could only be missed if many near copies that agree on one side
-    of it stand between in the order. Rows with the same id and text are one document.
-    Null and shorter texts have no passages; other columns are ignored."""
+    Case and punctuation don't count. Every such passage is found. Rows with the same id
+    and text are one document. Null and shorter texts have no passages; other columns are
+    ignored."""
     work = WorkFolder(docs.sparkSession, "repeats")
     reach = min_words // 2 - 1
     size = min_words - reach
     text = F.col(text_col).cast("string")
     keyed = docs.select(F.xxhash64(F.col(id_col), text).alias("doc"), text.alias("text"), F.col(id_col).alias("id"))
     suffixes = work.stage(sampled_suffixes(keyed.select("doc", "text"), size, reach + 1))
-    shared = work.stage(suffixes.groupBy("seed").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
-                        .where("least <> most").select("seed"))
+    shared = work.stage(in_several(suffixes, "seed").select("seed"))
     wanted = work.stage(suffixes.join(shared, "seed").groupBy("doc").agg(F.collect_set("place").alias("places")))
     work.drop(suffixes)
-    context = with_context(keyed.join(wanted, "doc").select("doc", "text", "places"), size, reach)
-    order = ["seed", "after", "before", "doc", "place"]
-    matches = work.stage(neighbour_matches(work.stage(context).repartitionByRange(*order).sortWithinPartitions(*order), size, reach))
+    runs = work.stage(runs_around(keyed.join(wanted, "doc").select("doc", "text", "places"), size, min_words))
+    other = F.when(F.col("least") == F.col("doc"), F.col("most")).otherwise(F.col("least"))
+    matches = work.stage(runs.join(work.stage(in_several(runs, "run")), "run").select(
+        "doc", "first", (F.col("first") + min_words).alias("last"), other.alias("other")))
+    work.drop(runs)
     # Overlapping matches of a document become one stretch.
     by_place = Window.partitionBy("doc").orderBy("first", "last")
     so_far = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
-    spans = matches.groupBy("doc", "first", "last").agg(F.min("other").alias("other"))
-    spans = spans.withColumn("new", (F.coalesce(so_far, F.lit(-1)) < F.col("first")).cast("int"))
+    spans = matches.withColumn("new", (F.coalesce(so_far, F.lit(-1)) < F.col("first")).cast("int"))
     spans = spans.withColumn("span", F.sum("new").over(by_place)).groupBy("doc", "span").agg(
         F.min("first").alias("start"), (F.max("last") - F.min("first")).alias("words"), F.min("other").alias("other"))
     ids = work.stage(keyed.select("doc", "id").distinct())

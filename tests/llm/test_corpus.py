@@ -152,6 +152,24 @@ def test_repeated_passages(spark, odd, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_repeated_line_is_found_whole(spark):
+    rng = random.Random(7)
+    run = " ".join([words(rng, 10)] * 60)
+    rows = [(i, f"{words(rng, 20)} {run} {words(rng, 20)}") for i in range(2)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 20, 600, 1), (1, 20, 600, 0)]
+
+
+def test_short_repeats_among_many_of_the_same_seed(spark):
+    # All texts share 30 words; pairs of them also the 25 words before, and no more after.
+    rng = random.Random(8)
+    middle, before = words(rng, 30), [words(rng, 25) for _ in range(60)]
+    rows = [(i, f"{words(rng, 20)} {before[i % 60]} {middle} {words(rng, 40)}") for i in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    found = {tuple(r) for r in repeated_passages(table).collect()}
+    assert found == {(i, 20, 55, (i + 60) % 120) for i in range(120)}
+
+
 def test_surrogates(spark, odd, empty):
     text = "Mr. John Smith (jo@mail.com, +1 (907) 555-1190); Mrs. SMITH: 907-555-1190, card 4539578763621486, password=abc123def"
     rows = spark.createDataFrame([(1, text), (2, "jo@mail.com")], "doc_id long, text string")
