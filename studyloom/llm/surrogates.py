@@ -3,7 +3,8 @@
 An entity (email address, phone number, payment card, IP address, credential, or a
 name after a title) always gets the same surrogate under one key, in every document
 and spelling, and two entities never share one. Names keep gender and script; numbers
-and credentials keep their layout; a card number stays valid.
+and credentials keep their layout; a card number stays valid. A name found after a title
+is replaced in the whole text, also where it stands without one.
 """
 
 from __future__ import annotations
@@ -14,7 +15,13 @@ from pyspark.sql import functions as F
 from studyloom.llm.workfolder import WorkFolder
 
 MALE = "Mr|Herr|Señor|Sr|Monsieur|Господин|Κύριος"
-FEMALE = "Mrs|Ms|Miss|Frau|Señora|Señorita|Sra|Madame|Mme|Mademoiselle|Mlle|Госпожа|Κυρία"
+FEMALE = "Mrs|Ms|Miss|Frau|Señora|Señorita|Sra|Madame|Mme|Mademoiselle|Mlle|Госпожа|Κυρία|Dra|Profa|Professorin|Professora|Doctora|Καθηγήτρια"
+ACADEMIC = "Dr|Prof|Doctor|Professor|Doktor|Docteur|Professeur|Dott|Доктор|Профессор|Δρ|Καθηγητής"
+TITLES = rf"(?:(?:{FEMALE}|{MALE}|{ACADEMIC})\.? ){{1,4}}"
+PARTICLES = "van|von|der|den|de|del|della|di|da|dos|das|du|la|le|ten|ter|zu|zur|af|av|bin|ibn|al|el"
+# Smith, Smith-Jones, O'Brien or an initial, with the particles before it; not the 's after it.
+NAME = (rf"(?:(?:{PARTICLES}) ){{0,3}}\p{{Lu}}(?:\.(?= \p{{Lu}}\p{{L}})|"
+        r"(?:\p{L}|['’]\p{L}{2}|-\p{Lu}\p{L})(?:\p{L}|['’]\p{L}{2}|-\p{Lu}\p{L})*+)")
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -22,7 +29,7 @@ PATTERNS = {
     "ip": rf"(?<!\.){OCTET}(?:\.{OCTET}){{3}}(?![\d]|\.\d)",
     "card": r"(?:\d{4}[ -]?){3}\d{1,7}(?!\d)",
     "phone": r"(?<![_.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)",
-    "name": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?=\p{{Lu}})(?<!\p{{L}}){TITLES}{NAME}(?: {NAME}){{0,9}}",
 }
 # Entities start where a word does and numbers with a digit, plus sign or bracket,
 # which rules out most places at once.
@@ -112,12 +119,14 @@ def credential_value(entity: Column) -> Column:
 
 
 def name_parts(entity: Column) -> Column:
-    """Title, then one or two names."""
-    return F.split(entity, " ")
+    """The names after the titles, each with its particles."""
+    return F.split(F.regexp_replace(entity, f"^{TITLES}", ""), rf"(?<!(?:^| )(?:{PARTICLES})) ")
 
 
 def gender(entity: Column) -> Column:
-    return F.when(entity.rlike(rf"^(?:{FEMALE})\.? "), "f").otherwise("m")
+    """By the first title; if that has no gender, by the ending of the first name."""
+    by_name = entity.rlike(rf"^(?:(?:{ACADEMIC})\.? )+\p{{L}}+[aаяαη] ")
+    return F.when(entity.rlike(rf"^(?:{FEMALE})\.? ") | by_name, "f").otherwise("m")
 
 
 def units(entity: Column) -> Column:
@@ -126,13 +135,37 @@ def units(entity: Column) -> Column:
     kind = kind_of(entity)
     one = lambda value: F.array(F.struct(kind.alias("kind"), value.alias("value")))
     parts = name_parts(entity)
-    surname = F.struct(F.lit("surname").alias("kind"), F.lower(F.element_at(parts, -1)).alias("value"))
-    given = F.struct(gender(entity).alias("kind"), F.lower(F.element_at(parts, 2)).alias("value"))
+    names = F.transform(parts, lambda part, i: F.struct(
+        F.when(i == F.size(parts) - 1, "surname").otherwise(gender(entity)).alias("kind"), F.lower(part).alias("value")))
     return (F.when(kind == "email", one(F.lower(entity))).when(kind == "ip", one(entity))
             .when(kind == "card", one(F.regexp_replace(entity, r"\D", "")))
             .when(kind == "phone", one(F.regexp_replace(entity, r"^\+\d{1,3}(?=\D)|\D", "")))
             .when(kind == "credential", one(credential_value(entity)))
-            .when(F.size(parts) > 2, F.array(given, surname)).otherwise(F.array(surname)))
+            .otherwise(names))
+
+
+def written_names(entity: Column, news: Column) -> Column:
+    """The surrogates of the names after a title, in the case of :func:`name_parts`."""
+    parts = name_parts(entity)
+    # Russian and Greek surnames have forms for women and men.
+    female = gender(entity) == "f"
+    form = lambda name: (F.when(name.endswith("нов") & female, F.concat(name, F.lit("а")))
+                         .when(name.endswith("ίδη") & ~female, F.concat(name, F.lit("ς"))).otherwise(name))
+    return F.transform(news, lambda name, i: F.when(F.get(parts, i).endswith("."), F.concat(F.upper(F.substring(name, 1, 1)), F.lit(".")))
+                       .when(F.get(parts, i).rlike(r"^[\p{Lu}'’-]{2,}$"), F.upper(form(name))).otherwise(F.initcap(form(name))))
+
+
+def without_names(pieces: Column, names: Column) -> Column:
+    """``pieces`` of a text with every mention of ``names`` (name, new) replaced, also
+    in capitals."""
+    def replace(texts: Column, name: Column, new: Column) -> Column:
+        mention = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), name, F.lit(r"(?![\p{L}\p{N}])"))
+        return F.transform(texts, lambda text: F.regexp_replace(text, mention, new))
+
+    def both_cases(texts: Column, pair: Column) -> Column:
+        return replace(replace(texts, pair["name"], pair["new"]), F.upper(pair["name"]), F.upper(pair["new"]))
+
+    return F.aggregate(names, pieces, both_cases)
 
 
 def written(entity: Column, news: Column) -> Column:
@@ -146,17 +179,10 @@ def written(entity: Column, news: Column) -> Column:
         nth = F.length(F.regexp_replace(F.substring(rest, F.lit(1), i), r"\D", ""))
         return F.when(char.rlike("[0-9]"), F.substring(first, nth, F.lit(1))).otherwise(char)
 
-    parts = name_parts(entity)
-    # Russian and Greek surnames have forms for women and men.
-    female = gender(entity) == "f"
-    form = lambda name: (F.when(name.endswith("нов") & female, F.concat(name, F.lit("а")))
-                         .when(name.endswith("ίδη") & ~female, F.concat(name, F.lit("ς"))).otherwise(name))
-    cased = F.transform(news, lambda name, i: F.when(F.get(parts, i + 1).rlike(r"^\p{Lu}{2,}$"), F.upper(form(name)))
-                        .otherwise(F.initcap(form(name))))
     return (F.when(kind.isin("email", "ip"), first)
             .when(kind.isin("card", "phone"), F.concat(lead, joined(F.length(rest), digit)))
             .when(kind == "credential", F.concat(F.substring(entity, F.lit(1), F.length(entity) - F.length(first)), first))
-            .otherwise(F.concat_ws(" ", F.get(parts, F.lit(0)), F.array_join(cased, " "))))
+            .otherwise(F.concat(F.regexp_extract(entity, f"^{TITLES}", 0), F.array_join(written_names(entity, news), " "))))
 
 
 def settled_units(found: DataFrame, key: str, work: WorkFolder) -> DataFrame:
@@ -200,9 +226,15 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
                           .withColumnRenamed("text", hash_col))
         rows = rows.join(maps, F.xxhash64(text) == F.col(hash_col), "left")
         tries = lambda unit: F.coalesce(F.col(tries_col)[F.concat_ws(":", unit["kind"], unit["value"])], F.lit(0))
-    new = F.transform(F.col(found_col), lambda entity: written(
-        entity, F.transform(units(entity), lambda u: surrogate(u["kind"], u["value"], key, tries(u)))))
-    between = F.split(text, ENTITY, -1)
+    news = lambda entity: F.transform(units(entity), lambda u: surrogate(u["kind"], u["value"], key, tries(u)))
+    new = F.transform(F.col(found_col), lambda entity: written(entity, news(entity)))
+    titled = F.filter(F.array_distinct(F.col(found_col)), lambda entity: kind_of(entity) == "name")
+    names = F.flatten(F.transform(titled, lambda entity: F.zip_with(
+        name_parts(entity), written_names(entity, news(entity)), lambda a, b: F.struct(a.alias("name"), b.alias("new")))))
+    # An initial alone is no mention; longer names go first, as they may hold shorter ones.
+    names = F.array_sort(F.filter(F.array_distinct(names), lambda pair: ~pair["name"].endswith(".")),
+                         lambda a, b: F.length(b["name"]) - F.length(a["name"]))
+    between = without_names(F.split(text, ENTITY, -1), names)
     replaced = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     whole = F.when(F.size(F.col(found_col)) > 0, replaced).otherwise(text)
     return rows.select(*[whole.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])

@@ -181,6 +181,16 @@ def test_surrogates(spark, odd, empty):
     assert with_surrogates(odd, "key").exceptAll(odd).count() == 0 and with_surrogates(empty, "key").count() == 0
 
 
+def test_whole_names_and_later_mentions(spark):
+    # Invented people.
+    text = ("Mr John Paul Smith met Mrs Smith-Jones, Mr O'Brien, Herr von der Leyden and Prof. Dr. Anna Keller. "
+            "Later Keller wrote to John Smith and O'Brien's aunt; KELLER left. Kellerman stayed.")
+    new = with_surrogates(spark.createDataFrame([(1, text)], "doc_id long, text string"), "key").first()["text"]
+    assert not any(x in new for x in ("John", "Paul", "Smith", "Jones", "Brien", "Leyden", "Anna", "Keller ", "KELLER"))
+    keller = new.split("Prof. Dr. ")[1].split(".")[0].split(" ")[1]
+    assert f"Later {keller} wrote to" in new and f"{keller.upper()} left. Kellerman stayed." in new
+
+
 def test_surrogates_stay_distinct(spark):
     # So many first names that invented ones of the shortest form must collide.
     names = ["".join(chr(97 + i // 26 ** k % 26) for k in range(4)).capitalize() for i in range(3000)]
