@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from studyloom.llm.archives import archive_pages, read_archives
 from studyloom.llm.decontamination import contaminated_documents
 from studyloom.llm.embeddings import near_duplicate_vectors
+from studyloom.llm.manifest import folded, proof_digest, row_digest, with_proofs
 from studyloom.llm.packing import pack_documents
 from studyloom.llm.quality import RuleEnsemble, fit_rules, labels_by_id, text_statistics
 from studyloom.llm.repeats import repeated_passages
@@ -129,3 +130,16 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """All embeddings with their links at a cosine of 0.93 and their component."""
     found = near_duplicate_vectors(table(spark, root, "embeddings"), threshold=0.93)
     return found.withColumnRenamed("id", "vec_id").withColumnRenamed("component", "component_id")
+
+
+def checked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with their place in the dataset's manifest, checked against a copy
+    in which half of the texts (chosen by a checksum of the id) lost their line breaks."""
+    digest = lambda text: row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    altered = F.when(remainder("doc_id", 2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    found = with_proofs(table(spark, root, "documents"), digest(F.col("text")), group=F.col("source"), order=F.col("doc_id"),
+                        keep=F.struct("doc_id", digest(altered).alias("altered")))
+    subroot, whole = F.col("roots")[0], F.col("roots")[1]
+    found = found.select("row.doc_id", "leaf", subroot.alias("subroot"), whole.alias("root"),
+                         proof_digest(F.col("steps")).alias("proof_sha256"), folded(F.col("row.altered"), F.col("steps")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
