@@ -15,6 +15,7 @@ from studyloom.llm.manifest import folded, proof_digest, row_digest, with_proofs
 from studyloom.llm.packing import pack_documents
 from studyloom.llm.quality import RuleEnsemble, fit_rules, labels_by_id, text_statistics
 from studyloom.llm.repeats import repeated_passages
+from studyloom.llm.search import build_index, search
 from studyloom.llm.sharding import assign_shards
 from studyloom.llm.simhash import near_duplicates
 from studyloom.llm.surrogates import with_surrogates
@@ -143,3 +144,11 @@ def checked_documents(spark: SparkSession, root: str) -> DataFrame:
     found = found.select("row.doc_id", "leaf", subroot.alias("subroot"), whole.alias("root"),
                          proof_digest(F.col("steps")).alias("proof_sha256"), folded(F.col("row.altered"), F.col("steps")).alias("folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, by their shared terms."""
+    work = WorkFolder(spark, "search")
+    index = build_index(table(spark, root, "documents"), work)
+    found = search(index, table(spark, root, "benchmark"), 10, work)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
