@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from studyloom.llm.archives import archive_pages, read_archives
 from studyloom.llm.decontamination import contaminated_documents
 from studyloom.llm.embeddings import near_duplicate_vectors
+from studyloom.llm.maintext import main_text
 from studyloom.llm.manifest import folded, proof_digest, row_digest, with_proofs
 from studyloom.llm.packing import pack_documents
 from studyloom.llm.quality import RuleEnsemble, fit_rules, labels_by_id, text_statistics
@@ -152,3 +153,9 @@ def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
     index = build_index(table(spark, root, "documents"), work)
     found = search(index, table(spark, root, "benchmark"), 10, work)
     return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """All pages with the text of their article."""
+    found = main_text(table(spark, root, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
