@@ -51,6 +51,20 @@ def max_id(*frames_and_columns: tuple[DataFrame, str]) -> DataFrame:
     return union.agg(F.coalesce(F.max("_id"), F.lit(0)).cast("bigint").alias("_base"))
 
 
+def unreferenced_base(projects: DataFrame, references: list[DataFrame], n: int) -> int:
+    """The largest project id, or a larger number when one of the ``n`` ids after it is
+    already named as project_id in ``references``: rows left behind by a project that is
+    gone must not become a new project's."""
+    base = max_id((projects, "id")).first()[0]
+    named = references[0].select("project_id")
+    for more in references[1:]:
+        named = named.union(more.select("project_id"))
+    while (taken := named.filter(F.col("project_id").between(base + 1, base + n))
+           .agg(F.max("project_id")).first()[0]) is not None:
+        base = taken
+    return base
+
+
 def with_ids_above(df: DataFrame, order: list[Column], base: DataFrame,
                    name: str = "id") -> DataFrame:
     """Add ``name``: ids base+1, base+2, ... in ``order``. ``base`` is the

@@ -32,7 +32,7 @@ from studyloom.operators import downloads as D
 from studyloom.operators import listings as L
 from studyloom.operators import metadata as M
 from studyloom.operators import pages as P
-from studyloom.operators.ids import max_id, with_ids_above
+from studyloom.operators.ids import max_id, unreferenced_base, with_dense_rank, with_ids_above
 
 DEFAULT_PROFILES = ("search", "crawl", "dataverse", "site")
 DOCUMENTATION_BASE = "https://catalog.arc-one.example.org/index.php"
@@ -40,8 +40,6 @@ DOCUMENTATION_BASE = "https://catalog.arc-one.example.org/index.php"
 # Keywords of the placeholder project recorded when a site blocks crawling.
 BLOCKED_SITE_KEYWORDS = ("qualitative", "longitudinal", "social science")
 BLOCKED_SITE_TITLE = "Blocked site"
-BLOCKED_SITE_DESCRIPTION = ("Automated access to this site was blocked while crawling; "
-                            "its studies may need registration or manual access.")
 
 _FILE_PLAN_COLUMNS = ("source", "project_url", "pos", "file_url", "file_name", "file_type",
                       "dest_path", "status", "in_manifest")
@@ -53,6 +51,8 @@ class HarvestSettings:
     profiles: dict = None
     site_domain: str = P.DEFAULT_SITE_DOMAIN
     documentation_base: str = DOCUMENTATION_BASE
+    # Description of the placeholder project recorded when a site blocks crawling.
+    blocked_description: str = ""
 
     def profile(self, name: str) -> M.Profile:
         return (self.profiles or M.PROFILES)[name]
@@ -71,16 +71,12 @@ def loaded_pages(responses: DataFrame, source: str = "site") -> DataFrame:
 
 
 def profile_candidates(responses: DataFrame, name: str,
-                       settings: HarvestSettings = HarvestSettings(),
-                       strict_status: bool = True) -> DataFrame:
+                       settings: HarvestSettings = HarvestSettings()) -> DataFrame:
     """(source, study_key, project_url, row_json, ord) for one source; ord
-    orders studies as the source lists them. With ``strict_status`` a
-    dataverse listing page must also carry status 'OK', as the harvest
-    requires; without it the listing rules alone decide."""
+    orders studies as the source lists them."""
     profile = settings.profile(name)
     if name in ("search", "dataverse"):
-        require_ok = ("dataverse",) if strict_status else ()
-        seen = L.dedup_first_seen(responses, (name,), require_ok)
+        seen = L.dedup_first_seen(responses, (name,))
         return seen.select("source", "study_key",
                            M.project_url(profile, F.col("study_key")).alias("project_url"),
                            "row_json", _order(F.col("query_rank"), F.col("page_no"),
@@ -105,13 +101,15 @@ def profile_candidates(responses: DataFrame, name: str,
 
 
 def all_candidates(responses: DataFrame, profiles=DEFAULT_PROFILES,
-                   settings: HarvestSettings = HarvestSettings()) -> DataFrame:
+                   settings: HarvestSettings = HarvestSettings(),
+                   pages: DataFrame | None = None) -> DataFrame:
     """Candidates of several sources; when two name the same project URL the
-    earlier source in ``profiles`` wins."""
+    earlier source in ``profiles`` wins. ``pages`` are the listing pages of
+    ``responses``, if they were read before."""
     parts = []
     for i, name in enumerate(profiles):
-        parts.append(profile_candidates(responses, name, settings)
-                     .withColumn("profile_no", F.lit(i)))
+        read = responses if pages is None or name == "site" else pages
+        parts.append(profile_candidates(read, name, settings).withColumn("profile_no", F.lit(i)))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -307,7 +305,7 @@ def blocked_site(responses: DataFrame, projects: DataFrame,
         F.lit(None).cast("string").alias("row_json"),
         _order(F.lit(0), F.lit(0), F.lit(0)).alias("ord"),
         F.lit(BLOCKED_SITE_TITLE).alias("title"),
-        F.lit(BLOCKED_SITE_DESCRIPTION).alias("description"), F.lit("en").alias("language"),
+        F.lit(settings.blocked_description).alias("description"), F.lit("en").alias("language"),
         F.lit(None).cast("string").alias("doi"), F.lit(None).cast("string").alias("upload_date"),
         F.array().cast("array<string>").alias("authors"),
         F.array(*[F.lit(k) for k in BLOCKED_SITE_KEYWORDS]).alias("keywords"),
@@ -347,7 +345,8 @@ def plan_harvest(responses: DataFrame, projects: DataFrame, attempts: DataFrame,
     read back (a job passes a writer into its batch folder); the new studies
     and each source's records pass through it, which keeps later plans small
     instead of repeating every source's listing pipeline in each of them."""
-    candidates = materialize(all_candidates(responses, profiles, settings), "candidates")
+    pages = materialize(L.listing_pages(responses), "pages")
+    candidates = materialize(all_candidates(responses, profiles, settings, pages), "candidates")
     fresh = materialize(new_studies(candidates, projects), "new_studies")
     records, plans = [], []
     for name in profiles:
@@ -392,7 +391,9 @@ def assign_ids(records: DataFrame, plan: DataFrame, catalog, manifest: DataFrame
             *[c.alias(n) for n, c in _project_columns(profile).items()])
         proj_rows = rows if proj_rows is None else proj_rows.unionByName(rows)
     order = [F.col("profile_no"), F.col("ord"), F.col("project_url")]
-    with_ids = with_ids_above(proj_rows, order, max_id((catalog.projects, "id")))
+    children = [catalog.files, catalog.keywords, catalog.person_role, catalog.licenses, manifest]
+    base = unreferenced_base(catalog.projects, children, records.count())
+    with_ids = with_dense_rank(proj_rows, order, "id", base)
     project_cols = [f.name for f in catalog.projects.schema.fields]
     projects_out = with_ids.select(*project_cols, "source")
 

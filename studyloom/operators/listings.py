@@ -71,20 +71,17 @@ def _row_key(source: Column, row: Column) -> Column:
             .when(source == "dataverse", F.when(J.is_string(gid) & J.truthy(gid), gid)))
 
 
-def listing_pages(responses: DataFrame, sources=("search", "crawl", "dataverse"),
-                  require_ok=()) -> DataFrame:
+def listing_pages(responses: DataFrame, sources=("search", "crawl", "dataverse")) -> DataFrame:
     """One row per (source, request_key, page_no): the latest copy of the page,
     whether it is usable, its rows and the total the server reported.
 
-    Pages of the sources in ``require_ok`` are usable only when their body
-    also carries status 'OK' (the dataverse harvest treats a page answered
-    with an error status as failed)."""
+    Given pages instead of responses, it returns those of the sources. So a job
+    whose steps read the pages several times can write them once and pass them
+    wherever a listing step takes responses; each body is then parsed once."""
+    if "reported_total" in responses.columns:
+        return responses.filter(F.col("source").isin(*sources))
     pages = responses.filter((F.col("kind") == "listing") & F.col("source").isin(*sources))
-    usable = _usable(pages)
-    if require_ok:
-        status_ok = J.as_text(J.field(J.parse(F.col("body")), "status")) == "OK"
-        usable = usable & (~F.col("source").isin(*require_ok) | F.coalesce(status_ok, F.lit(False)))
-    pages = pages.withColumn("_usable", usable)
+    pages = pages.withColumn("_usable", _usable(pages))
     chosen = pages.groupBy("source", "request_key", "page_no").agg(
         F.max(F.struct("fetched_at", "_usable", "body", "query_rank", "page_size")).alias("_c"))
     chosen = J.stage(chosen, {"_v": J.parse(F.col("_c.body"))})
@@ -204,9 +201,9 @@ def running_sum(df: DataFrame, keys, order: str, value: Column, name: str,
         "_blk", "_val", "_in", "_off")
 
 
-def kept_rows(responses: DataFrame, source: str, require_ok=()) -> DataFrame:
+def kept_rows(responses: DataFrame, source: str) -> DataFrame:
     """Rows of the kept pages of one source, with position and study key."""
-    pages = listing_pages(responses, (source,), require_ok)
+    pages = listing_pages(responses, (source,))
     kept = page_cutoff(responses, pages, (source,)).select("source", "request_key", "page_no")
     if source == "crawl":
         # Rows at the root of a crawl page count for the cutoff but name no study.
@@ -221,9 +218,9 @@ def search_listing(responses: DataFrame) -> DataFrame:
                        "study_key", F.to_json("row").alias("row_json"))
 
 
-def dataset_listing(responses: DataFrame, require_ok=()) -> DataFrame:
+def dataset_listing(responses: DataFrame) -> DataFrame:
     """Dataset search items keyed by a truthy string global_id (dataverse)."""
-    rows = kept_rows(responses, "dataverse", require_ok).filter(F.col("study_key").isNotNull())
+    rows = kept_rows(responses, "dataverse").filter(F.col("study_key").isNotNull())
     return rows.select("request_key", "query_rank", "page_no", F.col("pos").cast("int"),
                        F.col("study_key").alias("global_id"),
                        J.as_text(J.field(F.col("row"), "name")).alias("name"),
@@ -239,15 +236,14 @@ def _first_seen(hits: DataFrame, source: str) -> DataFrame:
                        F.col("_w.row_json").alias("row_json"))
 
 
-def dedup_first_seen(responses: DataFrame, sources=("search", "dataverse"),
-                     require_ok=()) -> DataFrame:
+def dedup_first_seen(responses: DataFrame, sources=("search", "dataverse")) -> DataFrame:
     """One row per (source, study_key): the hit with the smallest
     (query_rank, page_no, pos), with its row as JSON text."""
     parts = []
     if "search" in sources:
         parts.append(_first_seen(search_listing(responses), "search"))
     if "dataverse" in sources:
-        parts.append(_first_seen(dataset_listing(responses, require_ok).withColumnRenamed(
+        parts.append(_first_seen(dataset_listing(responses).withColumnRenamed(
             "global_id", "study_key"), "dataverse"))
     out = parts[0]
     for p in parts[1:]:

@@ -20,26 +20,32 @@ def _read(spark: SparkSession, name: str, *roots: str) -> DataFrame:
     return rows
 
 
+def _outcomes(spark: SparkSession, inputs_root: str, files: DataFrame, manifest: DataFrame) -> DataFrame:
+    return D.manifest_outcomes(files, manifest, read_table(spark, inputs_root, "attempts"),
+                               read_table(spark, inputs_root, "stored_paths"))
+
+
+def append_outcomes(spark: SparkSession, inputs_root: str, catalog_root: str, out_root: str) -> None:
+    """Append to the files under ``out_root`` every download outcome known by now; only
+    what is missing is added, so the job may be stopped and run again."""
+    files, manifest = (_read(spark, name, catalog_root, out_root) for name in ("files", "manifest"))
+    known = _outcomes(spark, inputs_root, files, manifest).filter(F.col("status").isNotNull())
+    append_new_ids(spark, out_root, "files", known, files)
+
+
+def new_placeholders(projects: DataFrame, files: DataFrame, manifest: DataFrame, pending: DataFrame) -> DataFrame:
+    """Files rows, with new ids, for projects that ended up without files."""
+    bare = D.missing_placeholders(projects, files, pending)
+    return with_ids_above(bare, [F.col("project_id"), F.col("status")], max_id((files, "id"), (manifest, "file_id")))
+
+
 def settle_catalog(spark: SparkSession, inputs_root: str, catalog_root: str, out_root: str) -> None:
-    """Append to the files under ``out_root`` every download outcome known by now, then
-    a placeholder for each project that ended up without files.
-
-    Both steps add only what is missing, so the job may be stopped and run again."""
-    roots = (catalog_root, out_root)
-    manifest = _read(spark, "manifest", *roots)
-    attempts, stored = (read_table(spark, inputs_root, name) for name in ("attempts", "stored_paths"))
-
-    def outcomes(files: DataFrame) -> DataFrame:
-        return D.manifest_outcomes(files, manifest, attempts, stored)
-
-    files = _read(spark, "files", *roots)
-    append_new_ids(spark, out_root, "files", outcomes(files).filter(F.col("status").isNotNull()), files)
-    files = _read(spark, "files", *roots)
-    pending = outcomes(files).filter(F.col("status").isNull())
-    bare = D.missing_placeholders(_read(spark, "projects", *roots), files, pending)
-    numbered = with_ids_above(bare, [F.col("project_id"), F.col("status")],
-                              max_id((files, "id"), (manifest, "file_id")))
-    append_new_ids(spark, out_root, "files", numbered, files)
+    """Append the known download outcomes, then a placeholder for each project that ended
+    up without files. Like :func:`append_outcomes` it may be stopped and run again."""
+    append_outcomes(spark, inputs_root, catalog_root, out_root)
+    projects, files, manifest = (_read(spark, name, catalog_root, out_root) for name in ("projects", "files", "manifest"))
+    pending = _outcomes(spark, inputs_root, files, manifest).filter(F.col("status").isNull())
+    append_new_ids(spark, out_root, "files", new_placeholders(projects, files, manifest, pending), files)
 
 
 def run_settled_files(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

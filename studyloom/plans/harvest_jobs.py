@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from studyloom.operators import ingest as I
 from studyloom.operators import metadata as M
 from studyloom.operators import pages as P
-from studyloom.plans.curation_jobs import settle_catalog
-from studyloom.session import apply_runtime_conf, path_exists, work_dir
+from studyloom.plans.curation_jobs import append_outcomes
+from studyloom.session import apply_runtime_conf, folders_in, path_exists, work_dir
 from studyloom.sources.catalog import (CATALOG_TABLES, Catalog, append_new_ids, open_catalog,
-                                       read_table, seed_repositories)
+                                       read_table, seed_repositories, with_defaults)
 
 BATCH_TABLES = ("projects", "keywords", "person_role", "licenses", "manifest", "files")
 _KEYS = {"manifest": "file_id"}
@@ -33,15 +33,6 @@ HARVEST_COLUMNS = ("project_url", "id", "repository_id", "title", "description",
                    "download_method")
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory())
-
-
 def open_harvest_catalog(spark: SparkSession, catalog_root: str, out_root: str) -> Catalog:
     """The base catalog plus every row appended under ``out_root``."""
     return open_catalog(spark, catalog_root, out_root)
@@ -67,7 +58,7 @@ def finish_staged_batches(spark: SparkSession, catalog_root: str, out_root: str)
 
     A batch that stopped while it was staged is left out: nothing of it was appended,
     and its studies are planned again as new ones."""
-    pending = [d for d in _list_dirs(spark, f"{out_root.rstrip('/')}/_batches")
+    pending = [d for d in folders_in(spark, f"{out_root.rstrip('/')}/_batches")
                if path_exists(spark, f"{d}/{_STAGED}/_SUCCESS")
                and not path_exists(spark, f"{d}/{_DONE}")]
     for stage in pending:
@@ -75,6 +66,25 @@ def finish_staged_batches(spark: SparkSession, catalog_root: str, out_root: str)
     return len(pending)
 
 
+def stage_batch(spark: SparkSession, stage: str, responses: DataFrame, attempts: DataFrame, stored: DataFrame,
+                catalog: Catalog, manifest: DataFrame, profiles=I.DEFAULT_PROFILES, run_ts=None,
+                settings: I.HarvestSettings = I.HarvestSettings()) -> None:
+    """Plan a harvest and write its new rows, with ids, to one folder per table under
+    ``stage``. Listing pages, candidates, new studies and records are written beside
+    them, so no later step repeats the ones before."""
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{stage}/_planned_{name}")
+        return spark.read.parquet(f"{stage}/_planned_{name}")
+
+    records, plan = I.plan_harvest(responses, catalog.projects, attempts, stored, profiles,
+                                   run_ts, settings, materialize)
+    batch = I.assign_ids(materialize(records, "records"), materialize(plan, "files"), catalog,
+                         manifest, responses, run_ts, settings)
+    for name in BATCH_TABLES:
+        with_defaults(batch.table(name), name).write.mode("errorifexists").parquet(f"{stage}/{name}")
+
+
 def harvest(spark: SparkSession, inputs_root: str, catalog_root: str, out_root: str,
             profiles=I.DEFAULT_PROFILES, run_ts=None,
             settings: I.HarvestSettings = I.HarvestSettings(),
@@ -95,27 +105,13 @@ def harvest(spark: SparkSession, inputs_root: str, catalog_root: str, out_root:
     attempts = read_table(spark, inputs_root, "attempts")
     stored = read_table(spark, inputs_root, "stored_paths")
     stage = f"{out_root.rstrip('/')}/_batches/{uuid.uuid4().hex}"
-
-    def materialize(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("errorifexists").parquet(f"{stage}/_planned_{name}")
-        return spark.read.parquet(f"{stage}/_planned_{name}")
-
-    records, plan = I.plan_harvest(responses, catalog.projects, attempts, stored, profiles,
-                                   run_ts, settings, materialize)
-    # The planned studies and files are written once, so numbering each table
-    # reads them back instead of re-running the whole plan per table.
-    records.write.mode("errorifexists").parquet(f"{stage}/_planned_records")
-    plan.write.mode("errorifexists").parquet(f"{stage}/_planned_files")
-    batch = I.assign_ids(spark.read.parquet(f"{stage}/_planned_records"),
-                         spark.read.parquet(f"{stage}/_planned_files"), catalog,
-                         _manifest(spark, catalog_root, out_root), responses, run_ts, settings)
-    for name in BATCH_TABLES:
-        batch.table(name).write.mode("errorifexists").parquet(f"{stage}/{name}")
+    stage_batch(spark, stage, responses, attempts, stored, catalog, _manifest(spark, catalog_root, out_root),
+                profiles, run_ts, settings)
     spark.range(1).write.mode("errorifexists").parquet(f"{stage}/{_STAGED}")
     _append_batch(spark, catalog_root, out_root, stage)
     # Downloads that earlier harvests planned may have an outcome by now.
-    settle_catalog(spark, inputs_root, catalog_root, out_root)
-    summary =I.batch_summary(spark.read.parquet(f"{stage}/_planned_candidates"),
+    append_outcomes(spark, inputs_root, catalog_root, out_root)
+    summary = I.batch_summary(spark.read.parquet(f"{stage}/_planned_candidates"),
                               spark.read.parquet(f"{stage}/_planned_new_studies"),
                               spark.read.parquet(f"{stage}/_planned_files"), profiles)
     summary.write.mode("errorifexists").parquet(f"{stage}/_summary")
@@ -164,7 +160,7 @@ def run_new_projects(spark: SparkSession, root: str) -> DataFrame:
     """Candidates of the listing sources whose project URL is not stored."""
     apply_runtime_conf(spark)
     responses = read_table(spark, root, "responses")
-    parts = [I.profile_candidates(responses, n, strict_status=False)
+    parts = [I.profile_candidates(responses, n)
              for n in ("search", "crawl", "dataverse")]
     cands = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return I.new_studies(cands, read_table(spark, root, "projects")).select(

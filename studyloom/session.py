@@ -84,5 +84,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly in ``path``, by name; none when it does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory())
+
+
 __all__ = ["build_session", "apply_runtime_conf", "checkpoint_root", "work_dir",
-           "path_exists", "is_folder", "RECOMMENDED_CONF"]
+           "path_exists", "is_folder", "folders_in", "RECOMMENDED_CONF"]

@@ -60,20 +60,23 @@ SEED_REPOSITORIES = [
 ]
 
 
-def table_path(root: str, name: str) -> str:
-    """Where table ``name`` lives under a catalog root; a '<name>.parquet' file
-    or folder is used when it exists, else '<name>'."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_file(spark: SparkSession, root: str, name: str) -> str | None:
+    """Where table ``name`` is stored under ``root``: '<name>.parquet' or '<name>'."""
+    for candidate in (f"{root.rstrip('/')}/{name}.parquet", f"{root.rstrip('/')}/{name}"):
+        if path_exists(spark, candidate):
+            return candidate
+    return None
+
+
+def typed(rows: DataFrame, name: str) -> DataFrame:
+    """The declared columns of table ``name``, each with its declared type."""
+    return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in ALL_SCHEMAS[name].fields])
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema; empty when absent."""
-    schema = ALL_SCHEMAS[name]
-    for candidate in (f"{root.rstrip('/')}/{name}.parquet", f"{root.rstrip('/')}/{name}"):
-        if path_exists(spark, candidate):
-            df = spark.read.parquet(candidate)
-            return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return spark.createDataFrame([], schema)
+    path = table_file(spark, root, name)
+    return typed(spark.read.parquet(path), name) if path else spark.createDataFrame([], ALL_SCHEMAS[name])
 
 
 # Landed responses are best stored partitioned by these columns: every step of
@@ -129,14 +132,26 @@ def open_catalog(spark: SparkSession, root: str, *extra_roots: str, seeds=None,
     return Catalog(**tables)
 
 
+# Values of child rows that may be left out when they are added.
+CHILD_DEFAULTS = {"person_role": {"role": "UNKNOWN"}, "files": {"file_type": ""}}
+
+
+def with_defaults(rows: DataFrame, name: str) -> DataFrame:
+    """Rows for table ``name`` with the default of each value that is missing: a person's
+    role is UNKNOWN, a file's type is empty."""
+    for column, default in CHILD_DEFAULTS.get(name, {}).items():
+        given = F.col(column) if column in rows.columns else F.lit(None).cast("string")
+        rows = rows.withColumn(column, F.coalesce(given, F.lit(default)))
+    return rows
+
+
 def append_new_ids(spark: SparkSession, target_root: str, name: str, rows: DataFrame,
                    existing: DataFrame, key: str = "id") -> None:
     """Append ``rows`` to table ``name`` under ``target_root``, skipping any whose
     key is already in ``existing``; a rerun after a partial append adds only
     what is missing."""
-    schema = ALL_SCHEMAS[name]
     new = rows.join(existing.select(key).distinct(), key, "left_anti")
-    new = new.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    new = typed(with_defaults(new, name), name)
     new.write.mode("append").parquet(f"{target_root.rstrip('/')}/{name}")
 
 

@@ -320,7 +320,7 @@ def test_file_status_summary_order(spark):
     assert files.select(F.count("*")).first()[0] == 3
 
 
-def test_dataverse_error_page_stops_the_harvest_only(spark):
+def test_dataverse_pages_of_any_status_are_harvested(spark):
     from studyloom.operators import ingest as I
 
     def page(page_no, status, ids):
@@ -334,7 +334,7 @@ def test_dataverse_error_page_stops_the_harvest_only(spark):
     assert listed == [f"doi:10.0/X{i}" for i in range(1, 7)]
     harvested = sorted(r["study_key"] for r in
                        I.profile_candidates(responses, "dataverse").collect())
-    assert harvested == ["doi:10.0/X1", "doi:10.0/X2"]
+    assert harvested == listed
 
 
 def test_running_sum_across_blocks(spark):
