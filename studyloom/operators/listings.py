@@ -37,21 +37,22 @@ def usable_flag(source: Column, kind: Column, http_status: Column, error: Column
                       .when(kind.isin(*HTML_KINDS), html_ok), F.lit(False))
 
 
-def _usable(df: DataFrame) -> Column:
+def usable(df: DataFrame) -> Column:
+    """:func:`usable_flag` over the columns of landed responses."""
     return usable_flag(F.col("source"), F.col("kind"), F.col("http_status"), F.col("error"),
                        F.col("body"))
 
 
 def usable_responses(responses: DataFrame) -> DataFrame:
     """Rows whose status, error and body are usable for their kind."""
-    return responses.filter(_usable(responses))
+    return responses.filter(usable(responses))
 
 
 def latest_usable(responses: DataFrame, source: str, kind: str) -> DataFrame:
     """The usable response per request_key of one source and kind; of differing
     copies the latest fetched_at wins (ties by the larger body)."""
     rows = responses.filter((F.col("source") == source) & (F.col("kind") == kind))
-    rows = rows.filter(_usable(rows))
+    rows = rows.filter(usable(rows))
     best = rows.groupBy("request_key").agg(
         F.max(F.struct("fetched_at", "body", "url", "http_status")).alias("_r"))
     return best.select("request_key", F.col("_r.fetched_at").alias("fetched_at"),
@@ -81,7 +82,7 @@ def listing_pages(responses: DataFrame, sources=("search", "crawl", "dataverse")
     if "reported_total" in responses.columns:
         return responses.filter(F.col("source").isin(*sources))
     pages = responses.filter((F.col("kind") == "listing") & F.col("source").isin(*sources))
-    pages = pages.withColumn("_usable", _usable(pages))
+    pages = pages.withColumn("_usable", usable(pages))
     chosen = pages.groupBy("source", "request_key", "page_no").agg(
         F.max(F.struct("fetched_at", "_usable", "body", "query_rank", "page_size")).alias("_c"))
     chosen = J.stage(chosen, {"_v": J.parse(F.col("_c.body"))})
@@ -95,14 +96,14 @@ def listing_pages(responses: DataFrame, sources=("search", "crawl", "dataverse")
         "_total": F.when(dv, J.field(F.col("_cont"), "total_count")).otherwise(
             J.field(F.col("_cont"), "found"))})
     rows_of, total_of = F.col("_rows"), F.col("_total")
-    usable = F.col("_c._usable")
+    is_usable = F.col("_c._usable")
     return chosen.select(
         "source", "request_key", "page_no",
         F.col("_c.query_rank").alias("query_rank"), F.col("_c.page_size").alias("page_size"),
-        F.col("_c.fetched_at").alias("fetched_at"), usable.alias("usable"),
-        F.when(usable & J.is_array(rows_of), F.try_variant_get(rows_of, "$", "array<variant>"))
+        F.col("_c.fetched_at").alias("fetched_at"), is_usable.alias("usable"),
+        F.when(is_usable & J.is_array(rows_of), F.try_variant_get(rows_of, "$", "array<variant>"))
         .alias("rows"),
-        F.when(usable, J.as_long(total_of)).alias("reported_total"),
+        F.when(is_usable, J.as_long(total_of)).alias("reported_total"),
         J.field(F.col("_v"), "result").isNotNull().alias("has_result"))
 
 
@@ -116,11 +117,13 @@ def _keyed_rows(pages: DataFrame) -> DataFrame:
 def page_cutoff(responses: DataFrame, pages: DataFrame | None = None,
                 sources=("search", "crawl", "dataverse")) -> DataFrame:
     """Pages kept per listing query, with the summary the cutoff used:
-    (source, request_key, page_no, query_rank, n_rows, n_counted, reported_total).
+    (source, request_key, page_no, query_rank, n_rows, n_counted, reported_total,
+    ends_query).
 
     n_counted is what the running count adds for the page: rows with a key
     (search), keys not seen on an earlier page (crawl) or all items
-    (dataverse). ``sources`` names the sources ``pages`` may hold."""
+    (dataverse). ends_query tells that no page follows: this one is short or its
+    running count reaches the reported total. ``sources`` names the sources ``pages`` may hold."""
     pages = listing_pages(responses, sources) if pages is None else pages
     n_rows = F.coalesce(F.size("rows"), F.lit(0))
     keyed = F.size(F.filter("rows", lambda r: _row_key(F.col("source"), r).isNotNull()))
@@ -145,7 +148,7 @@ def page_cutoff(responses: DataFrame, pages: DataFrame | None = None,
 
     return _cut_pages(summary.filter(F.col("page_no") >= 1)).select(
         "source", "request_key", "page_no", "query_rank",
-        F.col("n_rows").cast("bigint").alias("n_rows"), "n_counted", "reported_total")
+        F.col("n_rows").cast("bigint").alias("n_rows"), "n_counted", "reported_total", "ends_query")
 
 
 _QUERY = ("source", "request_key")
@@ -164,6 +167,7 @@ def _cut_pages(summary: DataFrame) -> DataFrame:
     before = ~F.col("usable") | (F.col("n_rows") == 0)
     after = ((F.col("n_rows") < F.coalesce(F.col("page_size"), F.lit(0)))
              | (F.col("_cum") >= F.coalesce(F.col("reported_total"), F.lit(0))))
+    counted = counted.withColumn("ends_query", after)
     stop = F.least(F.when(before, F.col("page_no")), F.when(after, F.col("page_no") + 1))
     stops = counted.groupBy(*_QUERY).agg(F.min(stop).alias("_stop"),
                                          F.min("page_no").alias("_first"))

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.operators import ingest as I
+from studyloom.operators import listings as L
 from studyloom.operators import metadata as M
 from studyloom.operators import pages as P
+from studyloom.operators import requests as Q
 from studyloom.plans.curation_jobs import append_outcomes
 from studyloom.session import apply_runtime_conf, folders_in, path_exists, work_dir
 from studyloom.sources.catalog import (CATALOG_TABLES, Catalog, append_new_ids, open_catalog,
@@ -167,6 +169,19 @@ def run_new_projects(spark: SparkSession, root: str) -> DataFrame:
         "source", "study_key", "project_url")
 
 
+def run_metadata_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every response that a harvest still needs: listing pages, details, materials, file
+    lists, seeds and web pages. Listing pages are parsed once and written; what the
+    studies and the cutoff need is read from there."""
+    apply_runtime_conf(spark)
+    out = work_dir(spark, "metadata_requests")
+    responses, projects = read_table(spark, root, "responses"), read_table(spark, root, "projects")
+    L.listing_pages(responses).write.parquet(f"{out}/pages")
+    pages = spark.read.parquet(f"{out}/pages")
+    Q.listed_new_studies(pages, projects).write.parquet(f"{out}/new_studies")
+    return Q.metadata_requests(responses, pages, spark.read.parquet(f"{out}/new_studies"), projects)
+
+
 def run_documentation_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Search studies with a numeric id and no material links get their
     documentation PDF to fetch."""
