@@ -7,7 +7,8 @@ opening tag to '</a>', the next '<a', or the end of the page.
 
 from __future__ import annotations
 
-from html.entities import name2codepoint
+from html import unescape
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,11 +24,17 @@ _OPEN_TAG = r"(?is)^<a\b" + _TO_END
 _TAG = "<(?=[A-Za-z/!?])" + _TO_END
 _ATTRIBUTE = r"""[^\s/>="'][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 
-# Characters by the name of their reference, and by number where browsers read a
-# number from 128 to 159 as Windows-1252.
-_CHARACTERS = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'"} | {
-    f"#{i}": char for i in range(128, 160) if (char := bytes([i]).decode("cp1252", "ignore"))}
-_REFERENCE_OR_TEXT = "&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);|&|[^&]+"
+def _table(entries: dict[str, str]) -> str:
+    return "".join(f"\x02{key}\x01={text}" for key, text in entries.items()) + "\x02"
+
+
+# Character references as browsers read them: a name of the HTML standard, where some old
+# ones need no semicolon and may run into the text after them, or a number.
+_NAMED = _table({f"&{name}": text for name, text in html5.items()})
+_OPEN_ENDED = "^&(?:" + "|".join(sorted((n for n in html5 if n[-1] != ";"), key=len, reverse=True)) + ")"
+# Numbers below 160 that stand for another character, or for none.
+_NUMBERED = _table({str(i): unescape(f"&#{i};") for i in range(160) if unescape(f"&#{i};") != chr(i)})
+_REFERENCE_OR_TEXT = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[^\t\n\f <&#;]{1,32};?)|&|[^&]+"
 
 
 def visible_html(body: Column | str) -> Column:
@@ -49,21 +56,38 @@ def inner_html(anchor: Column) -> Column:
     return F.regexp_replace(body, r"(?is)</a\s*>$", "")
 
 
+def _lookup(table: str, key: Column) -> Column:
+    """The text of ``key`` in a table, or NULL. The table is one string: Spark's planner
+    would compare a map of its size entry by entry, many times a query."""
+    after = F.split_part(F.lit(table), F.concat(F.lit("\x02"), key, F.lit("\x01")), F.lit(2))
+    found = F.split_part(after, F.lit("\x02"), F.lit(1))
+    return F.when(found != "", F.substr(found, F.lit(2)))
+
+
 def decode_entities(c: Column) -> Column:
-    """``c`` with character references, named or by number, read once."""
-    known = F.str_to_map(F.lit(";".join(f"{k}={v}" for k, v in _CHARACTERS.items())), F.lit(";"), F.lit("="))
+    """``c`` with its character references read once, as browsers read them. Text without
+    an ampersand, which most is, stays as it is."""
+    def number(piece: Column) -> Column:
+        # Nine digits are more than any character's number has.
+        digits = F.regexp_extract(piece, "^&#[xX]?0*([0-9A-Fa-f]{0,9})", 1)
+        base16 = piece.rlike("^&#[xX]")
+        code = F.coalesce(F.when(base16, F.conv(digits, 16, 10)).otherwise(F.conv(digits, 10, 10)).cast("long"), F.lit(0))
+        nothing = code.between(0xFDD0, 0xFDEF) | (code.bitwiseAND(F.lit(0xFFFE)) == 0xFFFE)
+        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        return (F.when((code > 0x10FFFF) | code.between(0xD800, 0xDFFF), "\ufffd").when(nothing, "")
+                .otherwise(F.coalesce(_lookup(_NUMBERED, code.cast("string")), char)))
+
+    def name(piece: Column) -> Column:
+        start = F.regexp_extract(piece, _OPEN_ENDED, 0)
+        rest = F.substr(piece, F.length(start) + 1)
+        return F.coalesce(_lookup(_NAMED, piece), F.concat(_lookup(_NAMED, start), rest), piece)
 
     def decoded(piece: Column) -> Column:
-        digits = F.regexp_extract(piece, "^&#[xX]?([0-9A-Fa-f]{1,8});", 1)
-        code = F.when(piece.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(F.conv(digits, 10, 10)).try_cast("int")
-        valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        char = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("�")
-        return (F.when(piece.startswith("&#") & piece.endswith(";"),
-                       F.coalesce(F.try_element_at(known, F.concat(F.lit("#"), code.cast("string"))), char))
-                .when(piece.startswith("&"), F.coalesce(F.try_element_at(known, F.translate(piece, "&;", "")), piece))
-                .otherwise(piece))
-
-    return F.array_join(F.transform(F.regexp_extract_all(c, F.lit(_REFERENCE_OR_TEXT), 0), decoded), "")
+        return (F.when(~piece.startswith("&"), piece).when(piece == "&amp;", "&").when(piece == "&nbsp;", "\xa0")
+                .when(piece.startswith("&#") & (F.length(piece) > 2), number(piece)).otherwise(name(piece)))
+
+    pieces = F.regexp_extract_all(c, F.lit(_REFERENCE_OR_TEXT), 0)
+    return F.when(c.contains("&"), F.array_join(F.transform(pieces, decoded), "")).otherwise(c)
 
 
 def attribute(tag: Column, name: str) -> Column:

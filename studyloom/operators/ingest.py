@@ -348,6 +348,14 @@ def plan_harvest(responses: DataFrame, projects: DataFrame, attempts: DataFrame,
     pages = materialize(L.listing_pages(responses), "pages")
     candidates = materialize(all_candidates(responses, profiles, settings, pages), "candidates")
     fresh = materialize(new_studies(candidates, projects), "new_studies")
+    return plan_studies(fresh, responses, projects, attempts, stored_paths, profiles, settings, materialize)
+
+
+def plan_studies(fresh: DataFrame, responses: DataFrame, projects: DataFrame, attempts: DataFrame,
+                 stored_paths: DataFrame, profiles=DEFAULT_PROFILES,
+                 settings: HarvestSettings = HarvestSettings(), materialize=_as_is):
+    """(records, file plan) of the given new studies, and of the placeholder for a site
+    that yields nothing."""
     records, plans = [], []
     for name in profiles:
         studies = fresh.filter(F.col("source") == name)

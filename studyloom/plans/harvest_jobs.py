@@ -11,6 +11,7 @@ row twice, and a second run over the same inputs adds nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,11 @@ from studyloom.operators import listings as L
 from studyloom.operators import metadata as M
 from studyloom.operators import pages as P
 from studyloom.operators import requests as Q
+from studyloom.operators.replan import replan_harvest
 from studyloom.plans.curation_jobs import append_outcomes
-from studyloom.session import apply_runtime_conf, folders_in, path_exists, work_dir
+from studyloom.session import apply_runtime_conf, folders_in, path_exists, step_writer, work_dir
 from studyloom.sources.catalog import (CATALOG_TABLES, Catalog, append_new_ids, open_catalog,
-                                       read_table, seed_repositories, with_defaults)
+                                       read_table, seed_repositories, typed, with_defaults)
 
 BATCH_TABLES = ("projects", "keywords", "person_role", "licenses", "manifest", "files")
 _KEYS = {"manifest": "file_id"}
@@ -70,17 +72,21 @@ def finish_staged_batches(spark: SparkSession, catalog_root: str, out_root: str)
 
 def stage_batch(spark: SparkSession, stage: str, responses: DataFrame, attempts: DataFrame, stored: DataFrame,
                 catalog: Catalog, manifest: DataFrame, profiles=I.DEFAULT_PROFILES, run_ts=None,
-                settings: I.HarvestSettings = I.HarvestSettings()) -> None:
+                settings: I.HarvestSettings = I.HarvestSettings(), changed: DataFrame | None = None,
+                last: str | None = None) -> None:
     """Plan a harvest and write its new rows, with ids, to one folder per table under
     ``stage``. Listing pages, candidates, new studies and records are written beside
-    them, so no later step repeats the ones before."""
-
-    def materialize(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("errorifexists").parquet(f"{stage}/_planned_{name}")
-        return spark.read.parquet(f"{stage}/_planned_{name}")
-
-    records, plan = I.plan_harvest(responses, catalog.projects, attempts, stored, profiles,
-                                   run_ts, settings, materialize)
+    them, so no later step repeats the ones before.
+
+    With ``last``, the stage of an earlier plan from the same catalog, only the studies
+    that the ``changed`` responses touch are planned again."""
+    materialize = step_writer(spark, f"{stage}/_planned")
+    if last is None:
+        records, plan = I.plan_harvest(responses, catalog.projects, attempts, stored, profiles,
+                                       run_ts, settings, materialize)
+    else:
+        records, plan = replan_harvest(responses, changed, lambda name: spark.read.parquet(f"{last}/_planned/{name}"),
+                                       catalog.projects, attempts, stored, materialize, profiles, settings)
     batch = I.assign_ids(materialize(records, "records"), materialize(plan, "files"), catalog,
                          manifest, responses, run_ts, settings)
     for name in BATCH_TABLES:
@@ -94,6 +100,14 @@ def harvest(spark: SparkSession, inputs_root: str, catalog_root: str, out_root:
     """Run the chosen sources over the landed inputs under ``inputs_root`` (or
     the given ``responses``) and append their new rows under ``out_root``.
     Returns the batch's projects (catalog columns plus 'source')."""
+    return spark.read.parquet(f"{harvest_batch(spark, inputs_root, catalog_root, out_root, profiles, run_ts, settings, responses)}/projects")
+
+
+def harvest_batch(spark: SparkSession, inputs_root: str, catalog_root: str, out_root: str,
+                  profiles=I.DEFAULT_PROFILES, run_ts=None, settings: I.HarvestSettings = I.HarvestSettings(),
+                  responses: DataFrame | None = None, changed: DataFrame | None = None, last: str | None = None) -> str:
+    """:func:`harvest`, but returns the folder that holds the batch's own rows per table.
+    ``changed`` and ``last`` are those of :func:`stage_batch`."""
     apply_runtime_conf(spark)
     finish_staged_batches(spark, catalog_root, out_root)
     # The repositories the sources write to are added when their id is missing.
@@ -108,17 +122,17 @@ def harvest(spark: SparkSession, inputs_root: str, catalog_root: str, out_root:
     stored = read_table(spark, inputs_root, "stored_paths")
     stage = f"{out_root.rstrip('/')}/_batches/{uuid.uuid4().hex}"
     stage_batch(spark, stage, responses, attempts, stored, catalog, _manifest(spark, catalog_root, out_root),
-                profiles, run_ts, settings)
+                profiles, run_ts, settings, changed, last)
     spark.range(1).write.mode("errorifexists").parquet(f"{stage}/{_STAGED}")
     _append_batch(spark, catalog_root, out_root, stage)
     # Downloads that earlier harvests planned may have an outcome by now.
     append_outcomes(spark, inputs_root, catalog_root, out_root)
-    summary = I.batch_summary(spark.read.parquet(f"{stage}/_planned_candidates"),
-                              spark.read.parquet(f"{stage}/_planned_new_studies"),
-                              spark.read.parquet(f"{stage}/_planned_files"), profiles)
+    summary = I.batch_summary(spark.read.parquet(f"{stage}/_planned/candidates"),
+                              spark.read.parquet(f"{stage}/_planned/new_studies"),
+                              spark.read.parquet(f"{stage}/_planned/files"), profiles)
     summary.write.mode("errorifexists").parquet(f"{stage}/_summary")
     print_summary(spark.read.parquet(f"{stage}/_summary"))
-    return spark.read.parquet(f"{stage}/projects")
+    return stage
 
 
 def print_summary(summary: DataFrame) -> None:
@@ -161,9 +175,8 @@ def run_harvest_all(spark: SparkSession, root: str) -> DataFrame:
 def run_new_projects(spark: SparkSession, root: str) -> DataFrame:
     """Candidates of the listing sources whose project URL is not stored."""
     apply_runtime_conf(spark)
-    responses = read_table(spark, root, "responses")
-    parts = [I.profile_candidates(responses, n)
-             for n in ("search", "crawl", "dataverse")]
+    pages = step_writer(spark, work_dir(spark, "new_projects"))(L.listing_pages(read_table(spark, root, "responses")), "pages")
+    parts = [I.profile_candidates(pages, n) for n in ("search", "crawl", "dataverse")]
     cands = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return I.new_studies(cands, read_table(spark, root, "projects")).select(
         "source", "study_key", "project_url")
@@ -174,12 +187,10 @@ def run_metadata_requests(spark: SparkSession, root: str) -> DataFrame:
     lists, seeds and web pages. Listing pages are parsed once and written; what the
     studies and the cutoff need is read from there."""
     apply_runtime_conf(spark)
-    out = work_dir(spark, "metadata_requests")
+    step = step_writer(spark, work_dir(spark, "metadata_requests"))
     responses, projects = read_table(spark, root, "responses"), read_table(spark, root, "projects")
-    L.listing_pages(responses).write.parquet(f"{out}/pages")
-    pages = spark.read.parquet(f"{out}/pages")
-    Q.listed_new_studies(pages, projects).write.parquet(f"{out}/new_studies")
-    return Q.metadata_requests(responses, pages, spark.read.parquet(f"{out}/new_studies"), projects)
+    pages = step(L.listing_pages(responses), "pages")
+    return Q.metadata_requests(responses, pages, step(Q.listed_new_studies(pages, projects), "new_studies"), projects)
 
 
 def run_documentation_fallback(spark: SparkSession, root: str) -> DataFrame:
@@ -233,14 +244,17 @@ def run_blocked_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_summary(responses: DataFrame, projects: DataFrame, attempts: DataFrame,
-                   stored: DataFrame, profiles=I.DEFAULT_PROFILES) -> DataFrame:
+                   stored: DataFrame, step: Callable[[DataFrame, str], DataFrame],
+                   profiles=I.DEFAULT_PROFILES) -> DataFrame:
     """Per source, as that source's own harvest would run: candidate studies,
     those already known, new ones, and the new studies' files settled
-    SUCCEEDED."""
+    SUCCEEDED. ``step`` writes what several of the figures are read from."""
     cands, plans = None, None
+    pages = step(L.listing_pages(responses), "pages")
     for name in profiles:
-        mine = I.profile_candidates(responses, name).withColumn("profile_no", F.lit(0))
-        records = I.profile_records(I.new_studies(mine, projects), responses, name)
+        mine = I.profile_candidates(responses if name == "site" else pages, name).withColumn("profile_no", F.lit(0))
+        mine = step(mine, f"candidates_{name}")
+        records = step(I.profile_records(I.new_studies(mine, projects), responses, name), f"records_{name}")
         plan = I.profile_file_plan(records, responses, attempts, stored, name)
         cands = mine if cands is None else cands.unionByName(mine)
         plans = plan if plans is None else plans.unionByName(plan)
@@ -250,8 +264,8 @@ def ingest_summary(responses: DataFrame, projects: DataFrame, attempts: DataFram
 def run_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     apply_runtime_conf(spark)
     return ingest_summary(read_table(spark, root, "responses"), read_table(spark, root, "projects"),
-                          read_table(spark, root, "attempts"),
-                          read_table(spark, root, "stored_paths"))
+                          read_table(spark, root, "attempts"), read_table(spark, root, "stored_paths"),
+                          step_writer(spark, work_dir(spark, "ingest_summary")))
 
 
 def run_project_records(spark: SparkSession, root: str) -> DataFrame:
@@ -260,8 +274,8 @@ def run_project_records(spark: SparkSession, root: str) -> DataFrame:
     apply_runtime_conf(spark)
     responses = read_table(spark, root, "responses")
     records, _ = I.plan_harvest(responses, read_table(spark, root, "projects"),
-                                read_table(spark, root, "attempts"),
-                                read_table(spark, root, "stored_paths"))
+                                read_table(spark, root, "attempts"), read_table(spark, root, "stored_paths"),
+                                materialize=step_writer(spark, work_dir(spark, "project_records")))
     latest = responses.agg(F.max("fetched_at").cast("timestamp_ntz").alias("_dl"))
     keyed = records.withColumn("_dl", latest.scalar())
     parts = []
@@ -277,15 +291,14 @@ def run_project_records(spark: SparkSession, root: str) -> DataFrame:
 
 def run_append_projects(spark: SparkSession, root: str) -> DataFrame:
     """Append the harvest's new projects above the current maximum id and
-    return the appended rows."""
-    return run_harvest_all(spark, root)
+    return the appended rows, all columns."""
+    return typed(harvest(spark, root, root, work_dir(spark, "harvest")), "projects")
 
 
 def run_append_children(spark: SparkSession, root: str) -> DataFrame:
     """Append keyword, person, license and file rows for the new projects and
     return (table_name, id, project_id, value) for each appended row."""
-    out = work_dir(spark, "harvest")
-    harvest(spark, root, root, out)
+    out = harvest_batch(spark, root, root, work_dir(spark, "harvest"))
     parts = [
         read_table(spark, out, "keywords").select(F.lit("keywords").alias("table_name"), "id",
                                                   "project_id", F.col("keyword").alias("value")),

@@ -13,7 +13,7 @@ from studyloom.operators import downloads as D
 from studyloom.operators import listings as L
 from studyloom.operators import metadata as M
 from studyloom.operators import pages as P
-from studyloom.session import apply_runtime_conf, work_dir
+from studyloom.session import apply_runtime_conf, step_writer, work_dir
 from studyloom.sources.catalog import append_new_ids, read_table
 
 
@@ -33,22 +33,28 @@ def run_usable_responses(spark: SparkSession, root: str) -> DataFrame:
     return L.usable_responses(_responses(spark, root))
 
 
+def _listing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The landed listing pages, parsed once and written: steps read them several times."""
+    pages = L.listing_pages(_responses(spark, root))
+    return step_writer(spark, work_dir(spark, "listing_pages"))(pages, "pages")
+
+
 def run_page_cutoff(spark: SparkSession, root: str) -> DataFrame:
-    return L.page_cutoff(_responses(spark, root)).select(
+    return L.page_cutoff(_listing_pages(spark, root)).select(
         "source", "request_key", "page_no", "query_rank", "n_rows")
 
 
 def run_search_listing(spark: SparkSession, root: str) -> DataFrame:
-    return L.search_listing(_responses(spark, root))
+    return L.search_listing(_listing_pages(spark, root))
 
 
 def run_catalog_listing(spark: SparkSession, root: str) -> DataFrame:
-    return L.catalog_listing(_responses(spark, root)).select(
+    return L.catalog_listing(_listing_pages(spark, root)).select(
         "study_key", "order_page", "order_pos", "numeric_id", "title")
 
 
 def run_dataset_listing(spark: SparkSession, root: str) -> DataFrame:
-    return L.dataset_listing(_responses(spark, root)).select(
+    return L.dataset_listing(_listing_pages(spark, root)).select(
         "request_key", "query_rank", "page_no", "pos", "global_id", "name")
 
 
@@ -57,40 +63,40 @@ def run_file_listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_dedup_first_seen(spark: SparkSession, root: str) -> DataFrame:
-    return L.dedup_first_seen(_responses(spark, root)).select(
+    return L.dedup_first_seen(_listing_pages(spark, root)).select(
         "source", "study_key", "query_rank", "page_no", "pos")
 
 
 def run_dedup_last_seen(spark: SparkSession, root: str) -> DataFrame:
-    return L.dedup_last_seen(_responses(spark, root))
+    return L.dedup_last_seen(_listing_pages(spark, root))
 
 
 def run_query_hit_counts(spark: SparkSession, root: str) -> DataFrame:
-    return L.query_hit_counts(_responses(spark, root))
+    return L.query_hit_counts(_listing_pages(spark, root))
 
 
 # ---------------------------------------------------------------------------
 # Study records
 
-def _listed_studies(responses: DataFrame) -> DataFrame:
+def _listed_studies(pages: DataFrame) -> DataFrame:
     """(source, study_key, row_json): the winning listing row of each search
     study and the last payload of each crawled study."""
-    search = L.dedup_first_seen(responses, ("search",)).select("source", "study_key", "row_json")
-    crawl = L.catalog_listing(responses).select(F.lit("crawl").alias("source"), "study_key",
+    search = L.dedup_first_seen(pages, ("search",)).select("source", "study_key", "row_json")
+    crawl = L.catalog_listing(pages).select(F.lit("crawl").alias("source"), "study_key",
                                                 "row_json")
     return search.unionByName(crawl)
 
 
 def run_attach_details(spark: SparkSession, root: str) -> DataFrame:
     responses = _responses(spark, root)
-    paired = M.attach_details(_listed_studies(responses), responses)
+    paired = M.attach_details(_listed_studies(_listing_pages(spark, root)), responses)
     return paired.select("source", "study_key",
                          F.col("detail_body").isNotNull().alias("has_detail"),
                          "detail_fetched_at")
 
 
 def run_resolve_numeric_id(spark: SparkSession, root: str) -> DataFrame:
-    studies = _listed_studies(_responses(spark, root))
+    studies = _listed_studies(_listing_pages(spark, root))
     return studies.select("source", "study_key",
                           M.resolve_numeric_id(F.col("row_json"), F.col("source"))
                           .alias("numeric_id"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins from measured
 # sizes (so small sides are broadcast only once their real size is known) and
@@ -69,6 +70,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/studyloom/{job}/{uuid.uuid4().hex}"
 
 
+def step_writer(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function (rows, name) that writes a step's rows under ``folder`` and returns them
+    read back, so that no later step repeats the work before it."""
+    def write(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+    return write
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on whatever file system it names."""
     jvm = spark.sparkContext._jvm
@@ -94,4 +104,4 @@ def folders_in(spark: SparkSession, path: str) -> list[str]:
 
 
 __all__ = ["build_session", "apply_runtime_conf", "checkpoint_root", "work_dir",
-           "path_exists", "is_folder", "folders_in", "RECOMMENDED_CONF"]
+           "path_exists", "is_folder", "folders_in", "step_writer", "RECOMMENDED_CONF"]

@@ -1,23 +1,24 @@
 """Incremental harvest over a stream of landed responses.
 
-Each micro-batch lands its responses (exact repeats of rows already landed
-are dropped) and then plans the harvest over everything landed so far into
-a new snapshot folder; a pointer row marks the snapshot complete and records
-how many rows were landed when it was planned. A batch that lands nothing new
-keeps the current snapshot. The
-catalog view is the newest complete snapshot, so it always equals a batch
-harvest of all landed responses, whatever the batch boundaries or arrival
-order: a study whose detail arrives after its listing is re-planned with the
-detail, and a repeated response changes nothing. Spark's checkpoint makes a
-restarted stream resume after its last committed batch; a batch that is
-replayed lands nothing twice and writes a fresh, equal snapshot.
+Each micro-batch lands its responses (exact repeats of rows already landed are dropped)
+and brings the harvest's plan up to date: only the studies that the new responses touch
+are planned again, all others are taken over from the last plan. The result is a new
+snapshot, and a pointer row marks it complete. A batch that lands nothing new keeps the
+current snapshot.
+
+The catalog view is the newest complete snapshot. It equals a batch harvest of all landed
+responses, whatever the batch boundaries or arrival order: a study whose detail arrives
+after its listing is planned again with the detail, and a repeated response changes
+nothing. Landed rows carry the number of the snapshot they came after. So a batch that
+stopped between landing and its snapshot is taken up by the next one, and Spark's
+checkpoint makes a restarted stream resume after its last committed batch.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +27,7 @@ from studyloom.session import path_exists
 from studyloom.sources.catalog import ALL_SCHEMAS
 
 _ROW_KEY = "_row_key"
+_AFTER = "_after_snapshot"
 
 
 def _with_row_key(df: DataFrame) -> DataFrame:
@@ -46,31 +48,30 @@ def start_harvest_stream(responses_stream: DataFrame, inputs_root: str, catalog_
                          run_ts=None, available_now: bool = True) -> StreamingQuery:
     """Start the incremental harvest. ``inputs_root`` holds the attempts and
     stored paths, ``catalog_root`` the catalog the harvest starts from."""
-    from studyloom.plans.harvest_jobs import harvest
+    from studyloom.plans.harvest_jobs import harvest_batch
     root = out_root.rstrip("/")
     landed_path = f"{root}/landed/responses"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = _with_row_key(batch).dropDuplicates([_ROW_KEY])
+        current = _current(spark, root)
+        number = current["number"] if current else 0
+        fresh = _with_row_key(batch).dropDuplicates([_ROW_KEY]).withColumn(_AFTER, F.lit(number))
         if path_exists(spark, landed_path):
             seen = spark.read.parquet(landed_path).select(_ROW_KEY)
             fresh = fresh.join(seen, _ROW_KEY, "left_anti")
         staged = f"{root}/landing/{batch_id:012d}-{uuid.uuid4().hex}"
         fresh.write.mode("errorifexists").parquet(staged)
-        fresh = spark.read.parquet(staged)
-        if not fresh.isEmpty():
-            fresh.write.mode("append").parquet(landed_path)
-        n_landed = spark.read.parquet(landed_path).count() if path_exists(spark, landed_path) else 0
-        current = _current(spark, root)
-        if current is not None and current[1] == n_landed:
-            # Nothing new was landed since the current snapshot was planned.
+        spark.read.parquet(staged).write.mode("append").parquet(landed_path)
+        landed = spark.read.parquet(landed_path)
+        changed = landed.filter(F.col(_AFTER) == number)
+        if changed.isEmpty():
             return
         snapshot = f"{root}/snapshots/{batch_id:012d}-{uuid.uuid4().hex}"
-        harvest(spark, inputs_root, catalog_root, snapshot, profiles, run_ts,
-                responses=landed_responses(spark, root))
-        spark.createDataFrame([(batch_id, snapshot, n_landed)],
-                              "batch_id bigint, path string, n_landed bigint").write.mode(
+        stage = harvest_batch(spark, inputs_root, catalog_root, snapshot, profiles, run_ts,
+                              responses=landed_responses(spark, root), changed=changed, last=current and current["stage"])
+        spark.createDataFrame([(number + 1, snapshot, stage, landed.count())],
+                              "number int, path string, stage string, n_landed bigint").write.mode(
             "append").parquet(f"{root}/_snapshots")
 
     writer = (responses_stream.writeStream.option("checkpointLocation", checkpoint_dir)
@@ -80,20 +81,18 @@ def start_harvest_stream(responses_stream: DataFrame, inputs_root: str, catalog_
     return writer.start()
 
 
-def _current(spark: SparkSession, out_root: str):
-    """(folder, landed row count) of the newest complete snapshot, or None."""
+def _current(spark: SparkSession, out_root: str) -> Row | None:
+    """The pointer of the newest complete snapshot, or None."""
     pointers = f"{out_root.rstrip('/')}/_snapshots"
     if not path_exists(spark, pointers):
         return None
-    row = spark.read.parquet(pointers).agg(
-        F.max_by(F.struct("path", "n_landed"), "batch_id").alias("p")).first()
-    return (row["p"]["path"], row["p"]["n_landed"]) if row and row["p"] else None
+    return spark.read.parquet(pointers).orderBy(F.desc("number")).first()
 
 
 def current_snapshot(spark: SparkSession, out_root: str) -> str | None:
     """Folder of the newest complete snapshot (one small pointer value)."""
     current = _current(spark, out_root)
-    return current[0] if current else None
+    return current["path"] if current else None
 
 
 def read_stream_responses(spark: SparkSession, folder: str, max_files_per_trigger=None):

@@ -16,6 +16,7 @@ from studyloom.plans import harvest_jobs as H
 from studyloom.plans import refresh_jobs as R
 from studyloom.sources.catalog import ALL_SCHEMAS, read_table
 from studyloom.sources.versions import current_version, publish, stored_version
+from studyloom.streaming import harvest_stream as HS
 
 from conftest import data_dir, sorted_rows
 from test_listings_brute_force import _latest_usable, kept_pages, row_key, usable
@@ -205,3 +206,24 @@ def test_publishing_twice_from_one_version_fails(spark, world, tmp_path):
     # A list that was left half written is not a version, and its number is not used again.
     spark.range(1).write.parquet(f"{tmp_path}/_versions/2/half")
     assert publish(spark, str(tmp_path), current_version(spark, str(tmp_path))).number == 3
+
+
+def test_late_detail_plans_one_study_again(spark, world, tmp_path):
+    root, _ = world
+    late = (F.col("kind") == "detail") & (F.col("request_key") == "S1")
+    responses = read_table(spark, root, "responses")
+    for name in ("projects", "keywords", "files", "manifest", "stored_paths"):
+        read_table(spark, root, name).write.parquet(f"{tmp_path}/{name}")
+    out = str(tmp_path / "out")
+    for part in (responses.filter(~late), responses.filter(late)):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/responses")
+        HS.start_harvest_stream(HS.read_stream_responses(spark, str(tmp_path)), str(tmp_path), str(tmp_path), out,
+                                f"{out}/_checkpoint").awaitTermination()
+    snapshots = spark.read.parquet(f"{out}/_snapshots").orderBy("number").collect()
+    assert len(snapshots) == 2
+    touched = spark.read.parquet(f"{snapshots[1]['stage']}/_planned/touched").collect()
+    assert [r["project_url"] for r in touched] == [f"{CATALOG_BASE}/S1"]
+    H.harvest(spark, root, root, str(tmp_path / "batch"))
+    for name in ("projects", "keywords", "person_role", "licenses", "manifest", "files"):
+        streamed, batch = (sorted_rows(read_table(spark, folder, name).collect()) for folder in (snapshots[1]["path"], str(tmp_path / "batch")))
+        assert streamed == batch, name
