@@ -56,38 +56,39 @@ def inner_html(anchor: Column) -> Column:
     return F.regexp_replace(body, r"(?is)</a\s*>$", "")
 
 
-def _lookup(table: str, key: Column) -> Column:
-    """The text of ``key`` in a table, or NULL. The table is one string: Spark's planner
-    would compare a map of its size entry by entry, many times a query."""
-    after = F.split_part(F.lit(table), F.concat(F.lit("\x02"), key, F.lit("\x01")), F.lit(2))
-    found = F.split_part(after, F.lit("\x02"), F.lit(1))
-    return F.when(found != "", F.substr(found, F.lit(2)))
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _lookup(table: str, key: str) -> str:
+    """SQL for the text of ``key`` in a table, or NULL. The table is one string: Spark's
+    planner would compare a map of its size entry by entry, many times a query."""
+    after = f"split_part({_quoted(table)}, concat('\x02', {key}, '\x01'), 2)"
+    return f"substr(nullif(split_part({after}, '\x02', 1), ''), 2)"
+
+
+# How one piece of text is decoded, as SQL: most jobs decode in many places, and building
+# this from columns each time would take longer than many of their queries. Nine digits
+# are more than any character's number has.
+_NUMBER = "coalesce(cast(conv(regexp_extract(p, '^&#[xX]?0*([0-9A-Fa-f]{0,9})', 1), if(p rlike '^&#[xX]', 16, 10), 10) as bigint), 0)"
+_DECODED = f"""p -> case
+    when not startswith(p, '&') then p
+    when p = '&amp;' then '&'
+    when p = '&nbsp;' then '\xa0'
+    when p rlike '^&#.' then element_at(transform(array({_NUMBER}), n -> case
+        when n > 1114111 or n between 55296 and 57343 then '\ufffd'
+        when n between 64976 and 65007 or (n & 65534) = 65534 then ''
+        else coalesce({_lookup(_NUMBERED, "cast(n as string)")}, decode(unhex(lpad(hex(n), 8, '0')), 'UTF-32')) end), 1)
+    else element_at(transform(array(regexp_extract(p, {_quoted(_OPEN_ENDED)}, 0)), start -> coalesce(
+        {_lookup(_NAMED, "p")}, concat({_lookup(_NAMED, "start")}, substr(p, length(start) + 1)), p)), 1) end"""
 
 
 def decode_entities(c: Column) -> Column:
     """``c`` with its character references read once, as browsers read them. Text without
     an ampersand, which most is, stays as it is."""
-    def number(piece: Column) -> Column:
-        # Nine digits are more than any character's number has.
-        digits = F.regexp_extract(piece, "^&#[xX]?0*([0-9A-Fa-f]{0,9})", 1)
-        base16 = piece.rlike("^&#[xX]")
-        code = F.coalesce(F.when(base16, F.conv(digits, 16, 10)).otherwise(F.conv(digits, 10, 10)).cast("long"), F.lit(0))
-        nothing = code.between(0xFDD0, 0xFDEF) | (code.bitwiseAND(F.lit(0xFFFE)) == 0xFFFE)
-        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-        return (F.when((code > 0x10FFFF) | code.between(0xD800, 0xDFFF), "\ufffd").when(nothing, "")
-                .otherwise(F.coalesce(_lookup(_NUMBERED, code.cast("string")), char)))
-
-    def name(piece: Column) -> Column:
-        start = F.regexp_extract(piece, _OPEN_ENDED, 0)
-        rest = F.substr(piece, F.length(start) + 1)
-        return F.coalesce(_lookup(_NAMED, piece), F.concat(_lookup(_NAMED, start), rest), piece)
-
-    def decoded(piece: Column) -> Column:
-        return (F.when(~piece.startswith("&"), piece).when(piece == "&amp;", "&").when(piece == "&nbsp;", "\xa0")
-                .when(piece.startswith("&#") & (F.length(piece) > 2), number(piece)).otherwise(name(piece)))
-
     pieces = F.regexp_extract_all(c, F.lit(_REFERENCE_OR_TEXT), 0)
-    return F.when(c.contains("&"), F.array_join(F.transform(pieces, decoded), "")).otherwise(c)
+    decoded = F.array_join(F.call_function("transform", pieces, F.expr(_DECODED)), "")
+    return F.when(c.contains("&"), decoded).otherwise(c)
 
 
 def attribute(tag: Column, name: str) -> Column:
