@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from studyloom.session import folders_in, path_exists
 from studyloom.sources.catalog import ALL_SCHEMAS, CATALOG_TABLES, Catalog, table_file, typed
