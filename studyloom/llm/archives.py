@@ -51,6 +51,24 @@ def record_head(row: dict, written: str) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + http
 
 
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder that Spark names by a Hadoop URL.
+
+    Tasks read and write archives without the JVM, so names that only Hadoop knows are
+    translated. Buckets are opened with the credentials of the task's environment."""
+    return fs.FileSystem.from_uri(arrow_url(folder))
+
+
+def arrow_url(folder: str) -> str:
+    """``folder`` as pyarrow writes it: s3a and s3n are s3, dbfs is mounted at /dbfs."""
+    scheme, colon, rest = folder.partition(":")
+    if colon and scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    if colon and scheme == "dbfs":
+        return f"/dbfs/{rest.lstrip('/')}"
+    return folder
+
+
 def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
     """Write the rows' records to WARC files in ``folder``; gives (path, records).
 
@@ -58,7 +76,7 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
     The chunks of a record must follow each other. Each attempt of a task writes files
     of its own, and only those of the attempt that ends well are returned."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         store.create_dir(root, recursive=True)
         written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         done, out, records = [], None, 0
@@ -127,7 +145,7 @@ def read_archives(files: DataFrame, folder: str, chunk_bytes: int = 1 << 20, wit
     """The chunk table of the archives in column ``path``; without data if only sizes
     and digests are wanted."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = open_store(folder)
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 rows, held = [], 0

@@ -103,7 +103,7 @@ def document_toxicity(spark: SparkSession, root: str, lexicon_rows: int = 10_000
     The insult lexicon is learned from about ``lexicon_rows`` labelled documents at
     most, chosen by a hash of their id; the clause weights from all that may be used."""
     work = WorkFolder(spark, "toxicity")
-    docs = table(spark, root, "documents")
+    docs = table(spark, root, "documents").select("doc_id", "text")
     known = work.stage(labels_by_id(table(spark, root, "labels"), "doc_id", "toxic", toxicity_held_out()))
     parts = 1_000_000
     sample = known.where(F.pmod(F.xxhash64("id"), F.lit(parts)) < parts * lexicon_rows // max(known.count(), lexicon_rows))

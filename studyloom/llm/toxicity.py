@@ -1,9 +1,9 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Words become symbols (insult, threat, target, negation, report). Small transducers for
-negation, reported speech and targets are composed into one machine that reads each
-clause and says what it found: an insult, one aimed at somebody, a threat against
-somebody, or an insult that is denied or only quoted. The insult lexicon and the weight
+passive threats ("you will be shot"), negation, reported speech and targets are composed
+into one machine that reads each clause and says what it found: an insult, one aimed at
+somebody, a threat against somebody, or an insult that is denied or only quoted. The insult lexicon and the weight
 of each kind of clause are learned from labels.
 """
 
@@ -26,24 +26,48 @@ SYMBOLS = {
     "threat": "kill hurt murder shoot stab strangle töten umbringen schlagen tuer frapper matar golpear",
     "target": "you your you're they them he she him her du dich dir ihr euch sie tu te toi vous ils elle elles tú usted ustedes ellos ellas",
     "not": "not never isn't aren't no nicht kein keine nie pas jamais ni nunca",
+    "will": "will shall should must deserve deserves gonna ought vas va allez devrais devrait devriez deberías debería deben",
+    "be": "be get être ser",
+    "becomes": "wirst werdet sollst solltest solltet gehörst serás seréis",
+    "harmed": "killed murdered shot stabbed strangled beaten hanged getötet erschossen umgebracht erstochen tué tuée abattu abattue asesinado asesinada fusilado",
     "said": "said says wrote called claims quote sagte schrieb nannte dit écrit dijo escribió llamó",
 }
 PLAIN = {word: symbol for symbol, words in SYMBOLS.items() for word in words.split()}
 WORDS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-TOKENS = re.compile(r"([^\W\d_]+(?:'[^\W\d_]+)?)|[.!?;\n]")
+TOKENS = re.compile(r"([^\W\d_]+(?:'[^\W\d_]+)?)|[.!?;,\n]")
 NEGATION_REACH = 3
+WILL_REACH = 2
 
 Machine = dict[tuple, tuple]  # (state, symbol) -> (state, symbol); states start at 0
 
 
+def passive_threats() -> Machine:
+    """What will or should be done to somebody is a doom; what was done is a plain word.
+
+    States count down from "will" to the "be" that must follow soon; after "be", the
+    next word decides. A "not" between them is passed on and changes no state."""
+    arcs: Machine = {}
+    for state in (*range(WILL_REACH + 1), "be"):
+        left = 0 if state == "be" else max(state - 1, 0)
+        for symbol in ("insult", "threat", "target", "said", "word"):
+            arcs[state, symbol] = (left, symbol)
+        arcs[state, "harmed"] = (0, "doom" if state == "be" else "word")
+        arcs[state, "be"] = ("be" if state else 0, "word")
+        arcs[state, "will"], arcs[state, "becomes"] = (WILL_REACH, "word"), ("be", "word")
+        arcs[state, "not"] = (state, "not")
+        arcs[state, "pause"], arcs[state, "end"] = (0, "pause"), (0, "end")
+    return arcs
+
+
 def negation() -> Machine:
-    """Insults and threats within three words after a negation are denied."""
+    """Insults and threats within three words after a negation are denied; a comma ends
+    its reach."""
     arcs: Machine = {}
     for left in range(NEGATION_REACH + 1):
-        for symbol in ("insult", "threat", "target", "said", "word"):
-            denied = left and symbol in ("insult", "threat")
+        for symbol in ("insult", "threat", "doom", "target", "said", "word"):
+            denied = left and symbol in ("insult", "threat", "doom")
             arcs[left, symbol] = (max(left - 1, 0), "denied" if denied else symbol)
-        arcs[left, "not"], arcs[left, "end"] = (NEGATION_REACH, "word"), (0, "end")
+        arcs[left, "not"], arcs[left, "pause"], arcs[left, "end"] = (NEGATION_REACH, "word"), (0, "word"), (0, "end")
     return arcs
 
 
@@ -51,21 +75,23 @@ def reported_speech() -> Machine:
     """Insults and threats after a verb of saying are quoted."""
     arcs: Machine = {}
     for open_quote in (0, 1):
-        for symbol in ("insult", "threat", "denied", "target", "word"):
-            quoted = open_quote and symbol in ("insult", "threat")
+        for symbol in ("insult", "threat", "doom", "denied", "target", "word"):
+            quoted = open_quote and symbol in ("insult", "threat", "doom")
             arcs[open_quote, symbol] = (open_quote, "quoted" if quoted else symbol)
         arcs[open_quote, "said"], arcs[open_quote, "end"] = (1, "word"), (0, "end")
     return arcs
 
 
 def targets() -> Machine:
-    """An insult after a target is aimed; a threat counts once its target follows."""
+    """An insult after a target is aimed; a threat counts once its target follows, a
+    doom if its target stands before it."""
     arcs: Machine = {}
     for state in (0, 1, 2):  # nothing yet, a target, a threat without a target
         for symbol in ("denied", "quoted", "word"):
             arcs[state, symbol] = (state, symbol)
         arcs[state, "insult"] = (state, "aimed" if state == 1 else "insult")
         arcs[state, "threat"] = (2, "word")
+        arcs[state, "doom"] = (state, "threat" if state == 1 else "word")
         arcs[state, "target"] = (1, "threat" if state == 2 else "word")
         arcs[state, "end"] = (0, "end")
     return arcs
@@ -81,8 +107,8 @@ def compose(first: Machine, second: Machine) -> Machine:
     return arcs
 
 
-GRAMMAR = compose(compose(negation(), reported_speech()), targets())
-START = ((0, 0), 0)
+GRAMMAR = compose(compose(compose(passive_threats(), negation()), reported_speech()), targets())
+START = (((0, 0), 0), 0)
 
 
 class Lexicon(dict):
@@ -110,12 +136,13 @@ def clause_counts(text: str | None, lexicon: Lexicon) -> list[int]:
     """How many clauses of ``text`` hold each of :data:`KINDS`."""
     text = (text or "").lower()
     found = set(map(lexicon.__getitem__, WORDS.findall(text)))
-    if not found & {"insult", "threat"}:
+    if not found & {"insult", "threat", "harmed"}:
         return [0] * len(KINDS)
     counts: Counter = Counter()
     state, clause = START, set()
     for match in TOKENS.finditer(text):
-        state, out = GRAMMAR[state, lexicon[match[1]] if match[1] else "end"]
+        symbol = lexicon[match[1]] if match[1] else "pause" if match[0] == "," else "end"
+        state, out = GRAMMAR[state, symbol]
         if out == "end":
             counts.update(clause)
             clause = set()

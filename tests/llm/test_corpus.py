@@ -7,6 +7,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from studyloom.llm import archives, simhash
 from studyloom.llm.decontamination import contaminated_documents, without_contaminated
 from studyloom.llm.embeddings import near_duplicate_vectors, recall
+from studyloom.llm.jobs import document_toxicity
 from studyloom.llm.packing import cut, load_encoder, pack_documents, plan_sequences
 from studyloom.llm.quality import fit_rules, good_documents, text_statistics
 from studyloom.llm.repeats import repeated_passages
@@ -216,9 +218,34 @@ def test_clauses():
     assert counts("A dolt. You are a dolt! zorgish; doltish") == {"insult": 2, "aimed": 1}
     assert counts("I will hurt you. I hurt.") == {"threat": 1}
     assert counts("He is not a dolt. She said dolt") == {"denied": 1, "quoted": 1}
+    assert counts("No, you dolt!") == {"aimed": 1}
+    assert counts("You will be killed. You should be shot! They must all be hanged") == {"threat": 3}
+    assert counts("Du wirst erschossen. Tu vas être tué.") == {"threat": 2}
+    assert counts("He was killed. You will get one shot; you should know that he was shot") == {}
+    assert counts("You will not be killed. She said you will be killed") == {"denied": 1, "quoted": 1}
     assert counts(None) == counts("") == {}
 
 
+def test_toxicity_job_with_clashing_columns(spark, tmp_path):
+    # Insulting and harmless texts, made up for the test.
+    rng = random.Random(9)
+    rows = [(i, f"you are a zorgish {words(rng, 5)}" if i % 2 else words(rng, 8), "x", 7) for i in range(120)]
+    rows += [(200, None, "x", 7), (201, "", "x", 7)]
+    spark.createDataFrame(rows, "doc_id long, text string, id string, label int").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, i % 2) for i in range(120)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {r["doc_id"]: r for r in document_toxicity(spark, str(tmp_path)).collect()}
+    assert len(found) == 122 and found[200]["predicted"] == found[201]["predicted"] == 0
+    assert all(r["held_out"] == (zlib.crc32(str(i).encode()) % 3 == 1) for i, r in found.items())
+    assert all(found[i]["predicted"] == i % 2 for i in range(120) if found[i]["held_out"])
+
+
+def test_archive_folders_named_by_hadoop_urls():
+    assert archives.arrow_url("s3a://bucket/a b") == "s3://bucket/a b"
+    assert archives.arrow_url("dbfs:/tmp/a") == "/dbfs/tmp/a"
+    assert archives.arrow_url("/tmp/a:b") == "/tmp/a:b" and archives.arrow_url("file:/tmp/a") == "file:/tmp/a"
+
+
 def test_archives_round_trip(spark):
     pages = [(5, "http://a/é x", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (7, "u", "x" * 5000), (7, "u", "x" * 5000), (None, "u", "\r\n\r\nWARC/1.1")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
