@@ -7,7 +7,9 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import re
 import zlib
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -193,6 +195,43 @@ def test_whole_names_and_later_mentions(spark):
     assert f"Later {keller} wrote to" in new and f"{keller.upper()} left. Kellerman stayed." in new
 
 
+def replaced(spark, *texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in with_surrogates(rows, "key").orderBy("doc_id").collect()]
+
+
+def test_people_keep_one_surrogate_of_their_own(spark):
+    # Invented people.
+    initials = [f"Mr {chr(65 + i)}. Smith" for i in range(26)]
+    *new, both, plain = replaced(spark, *initials, "Mr John met Mr John Smith. J. left.", "Yesterday Anna Keller called; Keller is well.")
+    assert len(set(new)) == 26 and not set(new) & set(initials)
+    john = both.split()[1]
+    assert both.split()[4] == john and "John" not in both
+    assert f"Mr {john[0]}. " == new[ord("J") - 65][:6]
+    assert "Anna" not in plain and "Keller" not in plain and plain.startswith("Yesterday ") and plain.endswith(" is well.")
+
+
+def test_other_words_stay(spark):
+    texts = ["Dr. The results are in.", "Sr Software Engineer", "Miss Universe", "version 1.2.3.4", "token: forward_pass",
+             "order 1234 5678 9012 3456", "In 2019 Wall Street fell", "AB12 3456 7890 1234"]
+    *same, brown = replaced(spark, *texts, "Mr Brown saw a Brown Bear in Brown County. Brown ran.")
+    assert same == texts
+    assert "a Brown Bear in Brown County. " in brown and brown.count("Brown") == 2
+
+
+def test_numbers_dates_and_streets(spark):
+    # Made-up numbers and addresses; the account number is a published example.
+    account, social, born, later, street, strasse = replaced(
+        spark, "DE89 3704 0044 0532 0130 00", "id 123-45-6789.", "born on 1980-02-29", "geboren am 01.03.1980", "at 12 Elm Tree Road,", "Lindenstraße 5")
+    digits = account.replace(" ", "")
+    assert account[:2] == "DE" and [len(p) for p in account.split()] == [4, 4, 4, 4, 4, 2] and "3704" not in account
+    assert int(digits[4:] + "1314" + digits[2:4]) % 97 == 1
+    assert re.fullmatch(r"id \d{3}-\d\d-\d{4}\.", social) and "123-45" not in social
+    first, second = date.fromisoformat(born[-10:]), datetime.strptime(later[-10:], "%d.%m.%Y").date()
+    assert born.startswith("born on ") and (second - first).days == 1 and first.year < 1980
+    assert re.fullmatch(r"at \d\d [A-Z][a-z]+ Road,", street) and re.fullmatch(r"[A-Z][a-z]+straße \d", strasse) and "Linden" not in strasse
+
+
 def test_surrogates_stay_distinct(spark):
     # So many first names that invented ones of the shortest form must collide.
     names = ["".join(chr(97 + i // 26 ** k % 26) for k in range(4)).capitalize() for i in range(3000)]
