@@ -306,11 +306,13 @@ def rule_pattern_audit(projects: DataFrame, keywords: DataFrame, rules=DEFAULT_R
     The text is split as the classifier splits it (title, description and
     first keyword; then each keyword after a space), and each piece is tested
     only against the patterns of its project's winning rule, so a project's
-    keywords are never gathered into one string."""
+    keywords are never gathered into one string. Only the patterns found in a
+    piece become rows, so what is grouped grows with the matches and not with
+    the number of patterns."""
     rules = tuple(rules)
     labeled = (topic_class(projects, keywords, rules, names)
                .filter(F.col("rule_no").isNotNull())
-               .select("id", "rule_no", "primary_class"))
+               .select("id", "rule_no"))
     first_kw = keywords.groupBy(F.col("project_id").alias("id")).agg(
         F.min_by("keyword", "id").alias("_first"))
     head = projects.join(first_kw, "id", "left").select(
@@ -323,16 +325,17 @@ def rule_pattern_audit(projects: DataFrame, keywords: DataFrame, rules=DEFAULT_R
         F.lit(i), F.array(*[F.struct(F.lit(p).alias("pattern"),
                                      F.lit(_bounded_regex(p)).alias("bounded"))
                             for p in r.patterns]))])
-    tested = (pieces.join(labeled, "id", "inner")
-              .select("id", "rule_no", "primary_class", "text",
-                      F.explode(F.element_at(per_rule, F.col("rule_no"))).alias("_p")))
-    flags = tested.select(
-        "id", "rule_no", "primary_class", F.col("_p.pattern").alias("pattern"),
-        F.instr(F.col("text"), F.col("_p.pattern")).alias("_at"),
-        F.rlike(F.col("text"), F.col("_p.bounded")).alias("_bounded"))
-    per_project = (flags.groupBy("id", "rule_no", "primary_class", "pattern")
-                   .agg(F.max(F.col("_at") > 0).alias("_hit"), F.max("_bounded").alias("_bounded"))
-                   .filter(F.col("_hit")))
-    return per_project.groupBy("rule_no", "primary_class", "pattern").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_projects"),
-        F.count_if(~F.col("_bounded")).cast("bigint").alias("n_inside_word"))
+    found = F.filter(F.element_at(per_rule, F.col("rule_no")),
+                     lambda p: F.contains(F.col("text"), p["pattern"]))
+    hits = (pieces.join(labeled, "id", "inner")
+            .select("id", "rule_no", "text", F.explode(found).alias("_p"))
+            .select("id", "rule_no", F.col("_p.pattern").alias("pattern"),
+                    F.rlike(F.col("text"), F.col("_p.bounded")).alias("_bounded")))
+    per_project = (hits.groupBy("id", "rule_no", "pattern")
+                   .agg(F.max("_bounded").alias("_bounded")))
+    primary, _ = _labels(rules, names)
+    return (per_project.groupBy("rule_no", "pattern")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_projects"),
+                 F.count_if(~F.col("_bounded")).cast("bigint").alias("n_inside_word"))
+            .select("rule_no", F.element_at(primary, F.col("rule_no")).alias("primary_class"),
+                    "pattern", "n_projects", "n_inside_word"))
