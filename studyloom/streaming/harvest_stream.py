@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studyloom.operators import ingest as I
-from studyloom.session import path_exists
+from studyloom.session import path_exists, step_writer
 from studyloom.sources.catalog import ALL_SCHEMAS
 
 _ROW_KEY = "_row_key"
+_ROW_NO = "_row_no"
 _AFTER = "_after_snapshot"
 
 
@@ -35,6 +36,26 @@ def _with_row_key(df: DataFrame) -> DataFrame:
     return df.select(*cols, F.sha2(F.to_json(F.struct(*cols)), 256).alias(_ROW_KEY))
 
 
+def land_responses(spark: SparkSession, batch: DataFrame, landed_path: str, landing: str,
+                   after: int) -> None:
+    """Append the rows of ``batch`` that have not landed yet, each once, to the table at
+    ``landed_path``, as rows that came after snapshot ``after``.
+
+    The batch is written under ``landing`` first. Repeats are found there by key and row
+    number alone, so bodies are neither sorted nor moved when few rows are repeated."""
+    step = step_writer(spark, landing)
+    staged = step(_with_row_key(batch).withColumn(_ROW_NO, F.monotonically_increasing_id()), "responses")
+    keys = staged.select(_ROW_KEY, _ROW_NO)
+    first = keys.groupBy(_ROW_KEY).agg(F.min(_ROW_NO).alias(_ROW_NO)).select(_ROW_NO)
+    repeats = keys.join(first, _ROW_NO, "left_anti")
+    if path_exists(spark, landed_path):
+        seen = spark.read.parquet(landed_path).select(_ROW_KEY)
+        repeats = repeats.unionByName(keys.join(seen, _ROW_KEY, "left_semi").select(*keys.columns))
+    repeats = step(repeats.select(_ROW_NO), "repeats")
+    (staged.join(repeats, _ROW_NO, "left_anti").drop(_ROW_NO).withColumn(_AFTER, F.lit(after))
+     .write.mode("append").parquet(landed_path))
+
+
 def landed_responses(spark: SparkSession, out_root: str) -> DataFrame:
     path = f"{out_root.rstrip('/')}/landed/responses"
     cols = [f.name for f in ALL_SCHEMAS["responses"].fields]
@@ -56,13 +77,7 @@ def start_harvest_stream(responses_stream: DataFrame, inputs_root: str, catalog_
         spark = batch.sparkSession
         current = _current(spark, root)
         number = current["number"] if current else 0
-        fresh = _with_row_key(batch).dropDuplicates([_ROW_KEY]).withColumn(_AFTER, F.lit(number))
-        if path_exists(spark, landed_path):
-            seen = spark.read.parquet(landed_path).select(_ROW_KEY)
-            fresh = fresh.join(seen, _ROW_KEY, "left_anti")
-        staged = f"{root}/landing/{batch_id:012d}-{uuid.uuid4().hex}"
-        fresh.write.mode("errorifexists").parquet(staged)
-        spark.read.parquet(staged).write.mode("append").parquet(landed_path)
+        land_responses(spark, batch, landed_path, f"{root}/landing/{batch_id:012d}-{uuid.uuid4().hex}", number)
         landed = spark.read.parquet(landed_path)
         changed = landed.filter(F.col(_AFTER) == number)
         if changed.isEmpty():

@@ -12,8 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from studyloom.operators import ingest as I
 from studyloom.plans import harvest_jobs as H
 from studyloom.plans import refresh_jobs as R
+from studyloom.session import step_writer
 from studyloom.sources.catalog import ALL_SCHEMAS, read_table
 from studyloom.sources.versions import current_version, publish, stored_version
 from studyloom.streaming import harvest_stream as HS
@@ -227,3 +229,33 @@ def test_late_detail_plans_one_study_again(spark, world, tmp_path):
     for name in ("projects", "keywords", "person_role", "licenses", "manifest", "files"):
         streamed, batch = (sorted_rows(read_table(spark, folder, name).collect()) for folder in (snapshots[1]["path"], str(tmp_path / "batch")))
         assert streamed == batch, name
+
+
+def _small_responses(spark, folder):
+    """A listing of one study and its page of materials, both made up for the test."""
+    at = dt.datetime(2024, 5, 1)
+    listing = json.dumps({"result": {"found": 1, "rows": [{"idno": "S1", "id": 5, "title": "Diaries"}]}})
+    page = '<a href="/index.php/catalog/5/download/1" title="Guide">Guide</a>'
+    rows = [("search", "listing", "diary", 1, 1, 100, f"{CATALOG_BASE}?sk=diary", 200, None, listing, at),
+            ("search", "materials", "5", None, None, None, f"{CATALOG_BASE}/5/related-materials", 200, None, page, at)]
+    spark.createDataFrame(rows, ALL_SCHEMAS["responses"]).write.parquet(f"{folder}/responses")
+    return spark.read.parquet(f"{folder}/responses")
+
+
+def test_file_plan_parses_each_page_once(spark, tmp_path):
+    responses = _small_responses(spark, tmp_path)
+    projects, attempts, stored = (spark.createDataFrame([], ALL_SCHEMAS[n]) for n in ("projects", "attempts", "stored_paths"))
+    _, plan = I.plan_harvest(responses, projects, attempts, stored, ("search",), materialize=step_writer(spark, f"{tmp_path}/steps"))
+    # What the pages list was written before, so the plan reads no response again.
+    assert not [f for f in plan.inputFiles() if f"{tmp_path}/responses" in f]
+    assert [r["file_name"] for r in plan.collect()] == ["Guide.pdf"]
+
+
+def test_repeated_responses_land_once(spark, tmp_path):
+    rows = _small_responses(spark, tmp_path)
+    landed, listing = f"{tmp_path}/landed", rows.filter("kind = 'listing'")
+    HS.land_responses(spark, listing.union(listing), landed, f"{tmp_path}/1", 0)
+    HS.land_responses(spark, rows.union(rows), landed, f"{tmp_path}/2", 1)
+    got = spark.read.parquet(landed)
+    assert sorted_rows(got.select(*rows.columns).collect()) == sorted_rows(rows.collect())
+    assert sorted(map(tuple, got.select("_after_snapshot", "kind").collect())) == [(0, "listing"), (1, "materials")]
