refresh_catalog: cut the listing queries of all sources at once

Symptom: finding the candidate studies of a refresh read the parsed listing pages again for each source and each step of the page cutoff, in one very large query plan.
Evidence: Spark's event log at sf0.1 shows 23 scans, 499 plan nodes and 179 MB of plan descriptions for that one step; with 0.3 GB of disk at sf0.01 the run broke off before it had ended.
Fix: the page cutoff runs once for all sources over a stored summary with one row per page, and each source then reads only its kept pages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1489 -> 1406 s, shuffle 1.35 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 2.52 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 4269 -> 3641 s, shuffle 10.30 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 27.30 -> 14.85 GB, longest task 26 -> 33 s, peak JVM execution memory of a task 814 -> 814 MB; with hot keys, at 1 GB of input CPU 1348 -> 1206 s, shuffle 1.35 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.52 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -106,13 +106,17 @@ def profile_candidates(responses: DataFrame, name: str,
 
 def all_candidates(responses: DataFrame, profiles=DEFAULT_PROFILES,
                    settings: HarvestSettings = HarvestSettings(),
-                   pages: DataFrame | None = None) -> DataFrame:
+                   pages: DataFrame | None = None, materialize=None) -> DataFrame:
     """Candidates of several sources; when two name the same project URL the
     earlier source in ``profiles`` wins. ``pages`` are the listing pages of
-    ``responses``, if they were read before."""
+    ``responses``, if they were read before. The queries of all sources are cut
+    at once; ``materialize(df, name)`` may store which pages that keeps."""
+    listed = [name for name in profiles if name != "site"]
+    if listed:
+        pages = L.kept_pages(responses if pages is None else pages, listed, materialize)
     parts = []
     for i, name in enumerate(profiles):
-        read = responses if pages is None or name == "site" else pages
+        read = responses if name == "site" else pages
         parts.append(profile_candidates(read, name, settings).withColumn("profile_no", F.lit(i)))
     union = parts[0]
     for p in parts[1:]:
@@ -362,7 +366,7 @@ def plan_harvest(responses: DataFrame, projects: DataFrame, attempts: DataFrame,
     and each source's records pass through it, which keeps later plans small
     instead of repeating every source's listing pipeline in each of them."""
     pages = materialize(L.listing_pages(responses), "pages")
-    candidates = materialize(all_candidates(responses, profiles, settings, pages), "candidates")
+    candidates = materialize(all_candidates(responses, profiles, settings, pages, materialize), "candidates")
     fresh = materialize(new_studies(candidates, projects), "new_studies")
     return plan_studies(fresh, responses, projects, attempts, stored_paths, profiles, settings, materialize)
 

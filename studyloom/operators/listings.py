@@ -115,7 +115,7 @@ def _keyed_rows(pages: DataFrame) -> DataFrame:
 
 
 def page_cutoff(responses: DataFrame, pages: DataFrame | None = None,
-                sources=("search", "crawl", "dataverse")) -> DataFrame:
+                sources=("search", "crawl", "dataverse"), materialize=None) -> DataFrame:
     """Pages kept per listing query, with the summary the cutoff used:
     (source, request_key, page_no, query_rank, n_rows, n_counted, reported_total,
     ends_query).
@@ -123,7 +123,9 @@ def page_cutoff(responses: DataFrame, pages: DataFrame | None = None,
     n_counted is what the running count adds for the page: rows with a key
     (search), keys not seen on an earlier page (crawl) or all items
     (dataverse). ends_query tells that no page follows: this one is short or its
-    running count reaches the reported total. ``sources`` names the sources ``pages`` may hold."""
+    running count reaches the reported total. ``sources`` names the sources ``pages`` may hold.
+    The summary of the pages is read several times; ``materialize(df, name)`` may store it, so
+    that their rows are read for it only once."""
     pages = listing_pages(responses, sources) if pages is None else pages
     n_rows = F.coalesce(F.size("rows"), F.lit(0))
     keyed = F.size(F.filter("rows", lambda r: _row_key(F.col("source"), r).isNotNull()))
@@ -146,12 +148,16 @@ def page_cutoff(responses: DataFrame, pages: DataFrame | None = None,
     counted = F.coalesce(F.col("_n_direct"), F.col("_n_new"), F.lit(0)).cast("bigint")
     summary = summary.withColumn("n_counted", counted).drop("_n_direct", "_n_new")
 
-    return _cut_pages(summary.filter(F.col("page_no") >= 1)).select(
+    summary = summary.filter(F.col("page_no") >= 1)
+    if materialize:
+        summary = materialize(summary, "page_summary")
+    return _cut_pages(summary).select(
         "source", "request_key", "page_no", "query_rank",
         F.col("n_rows").cast("bigint").alias("n_rows"), "n_counted", "reported_total", "ends_query")
 
 
 _QUERY = ("source", "request_key")
+_PAGE = [*_QUERY, "page_no"]
 
 
 def _cut_pages(summary: DataFrame) -> DataFrame:
@@ -205,14 +211,29 @@ def running_sum(df: DataFrame, keys, order: str, value: Column, name: str,
         "_blk", "_val", "_in", "_off")
 
 
+def kept_pages(responses: DataFrame, sources=("search", "crawl", "dataverse"),
+               materialize=None) -> DataFrame:
+    """The listing pages that come before their query's stop, marked as ``kept``.
+
+    Given kept pages instead of responses, it returns those of the sources. So a job that
+    reads several sources can cut all their queries at once and pass the kept pages wherever
+    a listing step takes responses. ``materialize(df, name)`` may store what is read again."""
+    pages = listing_pages(responses, sources)
+    if "kept" in pages.columns:
+        return pages
+    kept = page_cutoff(responses, pages, sources, materialize).select(*_PAGE)
+    if materialize:
+        kept = materialize(kept, "kept_pages")
+    return pages.join(kept, _PAGE, "left_semi").withColumn("kept", F.lit(True))
+
+
 def kept_rows(responses: DataFrame, source: str) -> DataFrame:
     """Rows of the kept pages of one source, with position and study key."""
-    pages = listing_pages(responses, (source,))
-    kept = page_cutoff(responses, pages, (source,)).select("source", "request_key", "page_no")
+    pages = kept_pages(responses, (source,))
     if source == "crawl":
         # Rows at the root of a crawl page count for the cutoff but name no study.
         pages = pages.filter("has_result")
-    return _keyed_rows(pages.join(kept, ["source", "request_key", "page_no"], "left_semi"))
+    return _keyed_rows(pages)
 
 
 def search_listing(responses: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def replan_harvest(responses: DataFrame, changed: DataFrame, last: Callable[[str
     listed = changed.filter(F.col("kind") == "listing").select(*_PAGE).distinct()
     again = L.listing_pages(responses.join(listed, _PAGE, "left_semi").select(*responses.columns))
     pages = step(last("pages").join(listed, _PAGE, "left_anti").unionByName(again), "pages")
-    candidates = step(I.all_candidates(responses, profiles, settings, pages), "candidates")
+    candidates = step(I.all_candidates(responses, profiles, settings, pages, step), "candidates")
     fresh = step(I.new_studies(candidates, projects), "new_studies")
 
     # A study is planned again when its listing row, its source or its place changed, or

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studyloom.operators import ingest as I
+from studyloom.operators import listings as L
 from studyloom.plans import harvest_jobs as H
 from studyloom.plans import refresh_jobs as R
 from studyloom.session import step_writer
@@ -251,6 +252,37 @@ def test_file_plan_parses_each_page_once(spark, tmp_path):
     assert [r["file_name"] for r in plan.collect()] == ["Guide.pdf"]
 
 
+def test_listing_queries_are_cut_once_for_all_sources(spark, tmp_path):
+    responses = _small_responses(spark, tmp_path)
+    write, read = step_writer(spark, f"{tmp_path}/steps"), {}
+
+    def step(rows, name):
+        read[name] = {f.split("/")[-2] for f in rows.inputFiles()}
+        return write(rows, name)
+
+    candidates = I.all_candidates(responses, ("search", "crawl", "dataverse"), pages=step(L.listing_pages(responses), "pages"), materialize=step)
+    assert "Window" not in candidates._jdf.queryExecution().optimizedPlan().toString()
+    assert read["kept_pages"] == {"page_summary"}, "the rows of a page are read for its summary only"
+    assert [r["study_key"] for r in candidates.collect()] == ["S1"]
+
+
+def test_pages_kept_at_once_are_those_kept_by_source(spark, tmp_path):
+    """Made-up listings: full, short, failed, missing and repeated pages, and some without a query."""
+    rows = []
+    for source in STUDIES:
+        for query in ("a", "b", None):
+            pages = {"a": (1, 1, 2, 4), "b": (2,), None: (1, 2)}[query]
+            rows += [_row(source, "listing", query, page, minute) for minute, page in enumerate(pages)]
+        rows.append(_row(source, "listing", "c", 1, 0, status=500))
+        rows.append(_row(source, "listing", "d", None, 0, status=500))
+    responses = spark.createDataFrame(rows, ALL_SCHEMAS["responses"])
+    kept = L.kept_pages(responses, tuple(STUDIES), step_writer(spark, str(tmp_path)))
+    for source in STUDIES:
+        columns = ["request_key", "page_no", "pos", "study_key"]
+        alone, at_once = (sorted_rows(L.kept_rows(given, source).select(*columns).collect()) for given in (responses, kept))
+        assert alone == at_once and {r[0] for r in alone} == {"a"}
+
+
 def test_repeated_responses_land_once(spark, tmp_path):
     rows = _small_responses(spark, tmp_path)
     landed, listing = f"{tmp_path}/landed", rows.filter("kind = 'listing'")
