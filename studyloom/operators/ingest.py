harvest_all: read the responses once for all new studies

Symptom: a harvest read the whole table of landed responses again for each source's details, materials, file lists and pages, also when most of them belong to studies that are stored already.
Evidence: Spark's event log at sf0.1 shows 16 reads of the responses table (15,438 rows each), three of them only to list the site's pages and four to see whether the site is blocked.
Fix: the site's responses are stored once, and so are the answers to what the new studies ask for; each source's records and files are planned from these. The site's candidates and its placeholder are worked out once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1147 -> 1058 s, shuffle 0.99 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.32 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 538 -> 305 MB; at 6 GB of input CPU 3330 -> 3092 s, shuffle 9.16 -> 6.43 GB, spill 0.00 -> 0.07 GB, read 26.22 -> 13.70 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 839 -> 814 MB; with hot keys, at 1 GB of input CPU 1040 -> 1152 s, shuffle 0.99 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.32 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 538 -> 305 MB.

@@ -110,14 +110,17 @@ def all_candidates(responses: DataFrame, profiles=DEFAULT_PROFILES,
     """Candidates of several sources; when two name the same project URL the
     earlier source in ``profiles`` wins. ``pages`` are the listing pages of
     ``responses``, if they were read before. The queries of all sources are cut
-    at once; ``materialize(df, name)`` may store which pages that keeps."""
+    at once; ``materialize(df, name)`` may store which pages that keeps, and the
+    site's candidates, whose HTML expressions would make the plan very large."""
     listed = [name for name in profiles if name != "site"]
     if listed:
         pages = L.kept_pages(responses if pages is None else pages, listed, materialize)
     parts = []
     for i, name in enumerate(profiles):
-        read = responses if name == "site" else pages
-        parts.append(profile_candidates(read, name, settings).withColumn("profile_no", F.lit(i)))
+        mine = profile_candidates(responses if name == "site" else pages, name, settings)
+        if materialize and name == "site":
+            mine = materialize(mine, "candidates_site")
+        parts.append(mine.withColumn("profile_no", F.lit(i)))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -133,6 +136,19 @@ def new_studies(candidates: DataFrame, projects: DataFrame) -> DataFrame:
     return M.new_projects(candidates, projects)
 
 
+def study_requests(studies: DataFrame, *keep: str) -> DataFrame:
+    """(source, kind, request_key) for everything that new studies (source, study_key,
+    row_json) need: a detail and, with a numeric id, a materials page for catalog studies;
+    a file list for datasets. The columns in ``keep`` are taken along."""
+    cataloged = studies.filter(F.col("source").isin("search", "crawl"))
+    numeric_id = M.resolve_numeric_id(F.col("row_json"), F.col("source")).cast("string")
+    materials = cataloged.select("source", F.lit("materials").alias("kind"), numeric_id.alias("request_key"), *keep)
+    return (cataloged.select("source", F.lit("detail").alias("kind"), F.col("study_key").alias("request_key"), *keep)
+            .unionByName(materials.filter(F.col("request_key").isNotNull()))
+            .unionByName(studies.filter(F.col("source") == "dataverse").select(
+                "source", F.lit("file_list").alias("kind"), F.col("study_key").alias("request_key"), *keep)))
+
+
 # ---------------------------------------------------------------------------
 # Records
 
@@ -366,26 +382,34 @@ def plan_harvest(responses: DataFrame, projects: DataFrame, attempts: DataFrame,
     and each source's records pass through it, which keeps later plans small
     instead of repeating every source's listing pipeline in each of them."""
     pages = materialize(L.listing_pages(responses), "pages")
-    candidates = materialize(all_candidates(responses, profiles, settings, pages, materialize), "candidates")
+    # Only the site's own responses are needed whole; of all others, what new studies ask for.
+    site = materialize(responses.filter(F.col("source") == "site"), "site_responses") if "site" in profiles else None
+    candidates = materialize(all_candidates(site, profiles, settings, pages, materialize), "candidates")
     fresh = materialize(new_studies(candidates, projects), "new_studies")
-    return plan_studies(fresh, responses, projects, attempts, stored_paths, profiles, settings, materialize)
+    asked = materialize(study_requests(fresh), "requests")
+    answers = responses.filter(F.col("kind").isin("detail", "materials", "file_list")).join(
+        asked, asked.columns, "left_semi").select(*responses.columns)
+    answers = materialize(answers, "answers")
+    return plan_studies(fresh, answers, projects, attempts, stored_paths, profiles, settings, materialize, site)
 
 
 def plan_studies(fresh: DataFrame, responses: DataFrame, projects: DataFrame, attempts: DataFrame,
                  stored_paths: DataFrame, profiles=DEFAULT_PROFILES,
-                 settings: HarvestSettings = HarvestSettings(), materialize=_as_is):
+                 settings: HarvestSettings = HarvestSettings(), materialize=_as_is,
+                 site: DataFrame | None = None):
     """(records, file plan) of the given new studies, and of the placeholder for a site
-    that yields nothing."""
+    that yields nothing. ``site`` are the site's responses, if they are stored apart."""
     records, plans = [], []
     for name in profiles:
         studies = fresh.filter(F.col("source") == name)
-        rec = materialize(profile_records(studies, responses, name, settings),
+        own = site if name == "site" and site is not None else responses
+        rec = materialize(profile_records(studies, own, name, settings),
                           f"records_{name}")
-        plan = profile_file_plan(rec, responses, attempts, stored_paths, name, settings,
+        plan = profile_file_plan(rec, own, attempts, stored_paths, name, settings,
                                  materialize)
         if name == "site":
-            blocked = blocked_site(responses, projects, settings).withColumn(
-                "profile_no", F.lit(list(profiles).index("site")))
+            blocked = materialize(blocked_site(own, projects, settings).withColumn(
+                "profile_no", F.lit(list(profiles).index("site"))), "blocked_site")
             rec = rec.unionByName(blocked)
             plan = plan.unionByName(_plan_rows(
                 blocked, "site", F.lit(0), F.lit(None).cast("string"), F.lit("site_blocked"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from studyloom.operators import ingest as I
 from studyloom.operators import listings as L
-from studyloom.operators.requests import study_requests
 
 _PAGE = ["source", "request_key", "page_no"]
 _REQUEST = ["source", "kind", "request_key"]
@@ -56,4 +55,4 @@ def _requests(studies: DataFrame) -> DataFrame:
     """(source, kind, request_key, project_url) of every response that belongs to a study."""
     web = studies.filter(F.col("source") == "site").select(
         "source", F.lit("page").alias("kind"), F.col("study_key").alias("request_key"), "project_url")
-    return study_requests(studies, "project_url").unionByName(web)
+    return I.study_requests(studies, "project_url").unionByName(web)

@@ -252,6 +252,23 @@ def test_file_plan_parses_each_page_once(spark, tmp_path):
     assert [r["file_name"] for r in plan.collect()] == ["Guide.pdf"]
 
 
+def test_responses_are_read_once_for_all_new_studies(spark, tmp_path):
+    """Made-up responses that come twice, and once more without their request."""
+    rows = _small_responses(spark, tmp_path)
+    responses = rows.union(rows).union(rows.withColumn("request_key", F.lit(None).cast("string")))
+    projects, attempts, stored = (spark.createDataFrame([], ALL_SCHEMAS[n]) for n in ("projects", "attempts", "stored_paths"))
+    write, readers = step_writer(spark, f"{tmp_path}/steps"), []
+
+    def step(rows, name):
+        readers.extend([name] * any(f"{tmp_path}/responses" in f for f in rows.inputFiles()))
+        return write(rows, name)
+
+    records, plan = I.plan_harvest(responses, projects, attempts, stored, ("search", "site"), materialize=step)
+    assert readers == ["pages", "site_responses", "answers"]
+    assert sorted(r["title"] for r in records.collect()) == ["Blocked site", "Diaries"]
+    assert sorted(r["file_name"] for r in plan.collect()) == ["Guide.pdf", "site_blocked"]
+
+
 def test_listing_queries_are_cut_once_for_all_sources(spark, tmp_path):
     responses = _small_responses(spark, tmp_path)
     write, read = step_writer(spark, f"{tmp_path}/steps"), {}
