harvest_stream: read stored ids once when new rows are numbered

Symptom: each batch of the stream read the ids of the stored files and manifest again for every table it wrote, and compared download outcomes with the stored files twice.
Evidence: Spark's event log at sf0.1 shows 78,595 rows read for the new manifest and the same again for the new files, and 197,519 rows in 18 scans to append the known outcomes.
Fix: the largest id is read before new ids are given, not as a subquery of each table written afterwards; outcomes, which hold no stored file, are appended without a second comparison.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1220 -> 1091 s, shuffle 1.12 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 3.51 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 538 -> 305 MB; at 6 GB of input CPU 3347 -> 3030 s, shuffle 9.88 -> 7.16 GB, spill 0.00 -> 0.01 GB, read 36.34 -> 20.87 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 839 -> 814 MB; with hot keys, at 1 GB of input CPU 1121 -> 1206 s, shuffle 1.12 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 3.51 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 538 -> 305 MB.

@@ -68,5 +68,6 @@ def unreferenced_base(projects: DataFrame, references: list[DataFrame], n: int)
 def with_ids_above(df: DataFrame, order: list[Column], base: DataFrame,
                    name: str = "id") -> DataFrame:
     """Add ``name``: ids base+1, base+2, ... in ``order``. ``base`` is the
-    one-row frame of :func:`max_id`, read as a scalar subquery."""
-    return with_dense_rank(df, order, name, base.scalar())
+    one-row frame of :func:`max_id`. It is read here: as a subquery, its tables would be
+    read again for every table written from the result."""
+    return with_dense_rank(df, order, name, base.first()[0])

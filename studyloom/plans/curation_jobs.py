@@ -30,7 +30,7 @@ def append_outcomes(spark: SparkSession, inputs_root: str, catalog_root: str, ou
     what is missing is added, so the job may be stopped and run again."""
     files, manifest = (_read(spark, name, catalog_root, out_root) for name in ("files", "manifest"))
     known = _outcomes(spark, inputs_root, files, manifest).filter(F.col("status").isNotNull())
-    append_new_ids(spark, out_root, "files", known, files)
+    append_new_ids(spark, out_root, "files", known, None)
 
 
 def new_placeholders(projects: DataFrame, files: DataFrame, manifest: DataFrame, pending: DataFrame) -> DataFrame:

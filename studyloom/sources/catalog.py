@@ -146,12 +146,13 @@ def with_defaults(rows: DataFrame, name: str) -> DataFrame:
 
 
 def append_new_ids(spark: SparkSession, target_root: str, name: str, rows: DataFrame,
-                   existing: DataFrame, key: str = "id") -> None:
+                   existing: DataFrame | None, key: str = "id") -> None:
     """Append ``rows`` to table ``name`` under ``target_root``, skipping any whose
     key is already in ``existing``; a rerun after a partial append adds only
-    what is missing."""
-    new = rows.join(existing.select(key).distinct(), key, "left_anti")
-    new = typed(with_defaults(new, name), name)
+    what is missing. Without ``existing``, the stored keys are left out of ``rows`` already."""
+    if existing is not None:
+        rows = rows.join(existing.select(key).distinct(), key, "left_anti")
+    new = typed(with_defaults(rows, name), name)
     new.write.mode("append").parquet(f"{target_root.rstrip('/')}/{name}")
 
 

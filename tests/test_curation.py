@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from studyloom.functions import html as H
 from studyloom.operators.curation import spot_check_sample
+from studyloom.operators.ids import max_id, with_ids_above
 from studyloom.plans import curation_jobs as K
-from studyloom.sources.catalog import read_table
+from studyloom.sources.catalog import ALL_SCHEMAS, read_table
 from conftest import data_dir, sorted_rows
 
 
@@ -21,6 +22,29 @@ def test_settling_again_adds_nothing(spark, tmp_path):
     assert sorted_rows(K.run_settled_files(spark, root, out).collect()) == first
 
 
+def test_largest_id_is_read_before_ids_are_given(spark):
+    stored = spark.createDataFrame([(7,), (None,), (7,)], "id bigint")
+    rows = spark.createDataFrame([("b",), (None,), ("a",)], "name string")
+    numbered = with_ids_above(rows, [F.col("name")], max_id((stored, "id"), (stored.limit(0), "id")))
+    assert "subquery" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, numbered.select("id", "name").collect())) == [(8, None), (9, "a"), (10, "b")]
+    first = with_ids_above(rows.limit(1), [F.col("name")], max_id((stored.limit(0), "id")))
+    assert [r["id"] for r in first.collect()] == [1]
+
+
+def test_outcomes_are_appended_once(spark, tmp_path):
+    """A made-up manifest with one file stored, one listed twice and one still pending."""
+    manifest = [(1, 1, 0, "u/a", "a.pdf", "pdf", "data/a.pdf", None), (3, 1, 2, "u/c", "c.pdf", "pdf", "data/c.pdf", None)]
+    manifest += [(2, 1, 1, "u/b", "b.pdf", "pdf", "data/b.pdf", "FAILED_TIMEOUT")] * 2
+    tables = {"manifest": manifest, "stored_paths": [("data/a.pdf",)], "files": [(9, 1, "old.pdf", "pdf", "SUCCEEDED")]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, ALL_SCHEMAS[name]).write.parquet(f"{tmp_path}/in/{name}")
+    for _ in range(2):
+        K.append_outcomes(spark, f"{tmp_path}/in", f"{tmp_path}/in", f"{tmp_path}/out")
+        added = read_table(spark, f"{tmp_path}/out", "files").select("id", "status").collect()
+        assert sorted(map(tuple, added)) == [(1, "SUCCEEDED"), (2, "FAILED_TIMEOUT"), (2, "FAILED_TIMEOUT")]
+
+
 def test_sample_depends_on_seed_and_ids_only(spark):
     root = data_dir("sf0.001")
     draw = lambda seed, projects: sorted(r["id"] for r in spot_check_sample(
